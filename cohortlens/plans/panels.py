@@ -171,3 +171,25 @@ def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_record(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-row profile: shape, roles, balance, entropy, missingness, sparsity."""
     return profile.profile_summary(_view(spark, data_dir))
+
+
+def _pca(spark: SparkSession, data_dir: str):
+    from cohortlens.operators.embed import pca
+    from cohortlens.plans.views import panel_points
+
+    points = panel_points(load_panels(spark, data_dir))
+    return pca(points, PANEL_NUMERIC, [*PANEL_KEY, PANEL_LABEL], k=2)
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct panel on the first two principal components of the
+    median-imputed, standardised numeric features."""
+    projection, _ = _pca(spark, data_dir)
+    return projection
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of total variance on each of the first two principal components."""
+    _, ratios = _pca(spark, data_dir)
+    rows = [] if ratios is None else [(i + 1, r) for i, r in enumerate(ratios)]
+    return spark.createDataFrame(rows, "component int, ratio double")
