@@ -128,5 +128,26 @@ def rule_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intake profile (integer flags count as numeric), with table one and group
+    tests written in a fresh folder under the shared folder."""
+    from cohortlens.sources.storage import output_dir
+
+    return profile_intake_dataset(spark, data_dir, output_dir(spark, "profile_intake"))
+
+
+def profile_intake_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Intake profile record, with table one and group tests written under ``out_dir``."""
+    from cohortlens.operators import stats
+    from cohortlens.operators.roles import split_other_roles
+    from cohortlens.sources import documents as D
+
     view = intake_view(load_intake(spark, data_dir))
-    return profile.profile_summary(view)
+    record = profile.profile_summary(view)
+    binary, categorical = split_other_roles(view)
+    t1 = profile.table_one(
+        profile.describe_numeric(view), profile.describe_binary(view, binary), profile.describe_categorical(view, categorical)
+    )
+    D.write_profile(record, out_dir)
+    D.write_csv(t1, f"{out_dir}/table_one")
+    D.write_csv(stats.group_tests(view), f"{out_dir}/group_tests")
+    return D.read_profile(spark, f"{out_dir}/profile")

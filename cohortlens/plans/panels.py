@@ -193,3 +193,31 @@ def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     _, ratios = _pca(spark, data_dir)
     rows = [] if ratios is None else [(i + 1, r) for i, r in enumerate(ratios)]
     return spark.createDataFrame(rows, "component int, ratio double")
+
+
+def profile_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Profile the labelled panel table end to end.
+
+    Returns the one-row profile record and writes, under ``out_dir``: the profile
+    as JSON, table one and the group tests as CSV with headers, and the
+    histogram, correlation and 2-D projection tables as Parquet.
+    """
+    from cohortlens.sources import documents as D
+
+    view = _view(spark, data_dir)
+    record = profile.profile_summary(view)
+    D.write_profile(record, out_dir)
+    D.write_csv(panel_table_one(view), f"{out_dir}/table_one")
+    D.write_csv(stats.group_tests(view), f"{out_dir}/group_tests")
+    D.write_parquet(profile.feature_histograms(view), f"{out_dir}/histograms")
+    D.write_parquet(profile.histograms_by_class(view, PANEL_NUMERIC[:6]), f"{out_dir}/histograms_by_class")
+    D.write_parquet(profile.correlation_matrix(view), f"{out_dir}/correlation")
+    D.write_parquet(pca_projection(spark, data_dir), f"{out_dir}/projection")
+    return D.read_profile(spark, f"{out_dir}/profile")
+
+
+def profile_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """profile_dataset with its outputs in a fresh folder under the shared folder."""
+    from cohortlens.sources.storage import output_dir
+
+    return profile_dataset(spark, data_dir, output_dir(spark, "profile_panels"))
