@@ -120,7 +120,12 @@ def cumulative_from_top(counts: DataFrame, by: list[str]) -> DataFrame:
 
 def roc_auc(scores: DataFrame, by: list[str], label: str = "label", prob: str = "prob") -> DataFrame:
     """Exact AUC: (pairs ranked correctly + half the tied pairs) / (P * N); null without both classes."""
-    cum = cumulative_from_top(score_counts(scores, by, label, prob), by)
+    return roc_auc_from_counts(score_counts(scores, by, label, prob), by)
+
+
+def roc_auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """Exact AUC from one row per (group, distinct score) with pos and neg counts."""
+    cum = cumulative_from_top(counts, by)
     above = F.col("tp") - F.col("pos")
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("neg") * (above + F.col("pos") * 0.5)).alias("_num"),

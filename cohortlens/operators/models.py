@@ -140,24 +140,30 @@ def fit_kernel_svm(
     key_cols: list[str] | None = None,
 ) -> PipelineModel:
     """Class-weighted RBF SVM (random Fourier features + LinearSVC) with a Platt
-    sigmoid fitted on out-of-fold margins. ``train`` has features, label, weight
-    and the ``key_cols`` that identify a row (they seed the inner folds)."""
+    sigmoid fitted on out-of-fold margins (``platt_folds`` inner folds; below 2,
+    on the fitted rows' own margins). ``train`` has features, label, weight and
+    the ``key_cols`` that identify a row (they seed the inner folds)."""
     gamma = _svm_gamma(train, features, params.get("gamma", "scale"))
     names, exprs = rff_sql(features, gamma, seed=seed)
     c = float(params.get("C", 1.0))
-    keys = key_cols or features
-    folded = train.withColumn("_pf", F.pmod(seeded_hash(f"{seed}:platt", *keys), F.lit(platt_folds)))
-    folded = folded.cache()
-    margins = None
-    for k in range(platt_folds):
-        fit_rows = folded.where(F.col("_pf") != k)
-        coef, icpt = _fit_linear_svm(balanced_weights(fit_rows.drop("weight"), "label"), names, exprs, c)
-        held = folded.where(F.col("_pf") == k).select("label", F.expr(_margin_sql(exprs, coef, icpt)).alias("_m"))
-        margins = held if margins is None else margins.unionByName(held)
-    platt = platt_scaling(margins.withColumn("_g", F.lit(0)), ["_g"], score="_m", label="label").first()
-    folded.unpersist()
     coef, icpt = _fit_linear_svm(train, names, exprs, c)
     margin = _margin_sql(exprs, coef, icpt)
+    if platt_folds >= 2:
+        keys = key_cols or features
+        folded = train.withColumn("_pf", F.pmod(seeded_hash(f"{seed}:platt", *keys), F.lit(platt_folds))).cache()
+        margins = None
+        for k in range(platt_folds):
+            fit_rows = folded.where(F.col("_pf") != k)
+            k_coef, k_icpt = _fit_linear_svm(balanced_weights(fit_rows.drop("weight"), "label"), names, exprs, c)
+            held = folded.where(F.col("_pf") == k).select("label", F.expr(_margin_sql(exprs, k_coef, k_icpt)).alias("_m"))
+            margins = held if margins is None else margins.unionByName(held)
+    else:
+        # Sigmoid on the fitted rows' own margins: one linear fit instead of folds + 1.
+        folded = None
+        margins = train.select("label", F.expr(margin).alias("_m"))
+    platt = platt_scaling(margins.withColumn("_g", F.lit(0)), ["_g"], score="_m", label="label").first()
+    if folded is not None:
+        folded.unpersist()
     a, b = (platt["a"], platt["b"]) if platt is not None else (-1.0, 0.0)
     scorer = SQLTransformer(
         statement=f"SELECT *, 1.0D / (1.0D + exp(({a!r}) * {margin} + ({b!r}))) AS prob FROM __THIS__"
@@ -172,10 +178,11 @@ def fit_model(
     params: dict,
     seed: int = SEED,
     key_cols: list[str] | None = None,
+    platt_folds: int = PLATT_FOLDS,
 ) -> PipelineModel:
     """Fit one configuration on ``train`` (features, 'label', and 'weight' where used)."""
     if family == "svm":
-        return fit_kernel_svm(train, features, params, seed=seed, key_cols=key_cols)
+        return fit_kernel_svm(train, features, params, platt_folds, seed, key_cols)
     if family == "logistic":
         weight_sum = train.agg(F.sum("weight")).first()[0]
         est = LogisticRegression(
@@ -244,7 +251,9 @@ def grid_search(
         if uses_weight:
             fit_rows = balanced_weights(fit_rows, "label")
         t0 = time.perf_counter()
-        model = fit_model(family, fit_rows, features, params, seed, key_cols)
+        # Inside the search the SVM's sigmoid uses the fitted rows' margins; the
+        # refit of the chosen configuration uses out-of-fold margins.
+        model = fit_model(family, fit_rows, features, params, seed, key_cols, platt_folds=0)
         fit_time = time.perf_counter() - t0
         t1 = time.perf_counter()
         test_score = neg_log_loss(predict_proba(model, held))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import log_loss_term, safe_divide
+from cohortlens.functions.numeric import clip_probability, safe_divide
 from cohortlens.operators import calibration as C
 from cohortlens.operators import metrics as M
 from cohortlens.plans.views import load_scores
@@ -95,34 +95,44 @@ def platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorecard(scores: DataFrame, by: list[str]) -> DataFrame:
     """Counts, AUC, log-loss, Brier, accuracy, precision, recall and 20-bin ECE per group.
 
-    The counting measures share one aggregate; AUC and ECE add one small
-    aggregate each, joined on the group keys.
+    Scores are first collapsed to one row per (group, distinct score) with
+    positive and negative counts; every measure is a sum over that table, so the
+    raw rows are read and de-duplicated once and the branches share one exchange.
     """
-    y = F.col("label").cast("double")
-    p = F.col("prob")
-    yhat = M.predicted(p)
-    base = scores.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.avg(log_loss_term(F.col("label"), p)).alias("log_loss"),
-        F.avg((y - p) * (y - p)).alias("brier"),
-        F.count_if(yhat == F.col("label")).alias("_correct"),
-        F.count_if((yhat == 1) & (F.col("label") == 1)).alias("_tp"),
-        F.count_if(yhat == 1).alias("_pp"),
+    counts = M.score_counts(scores, by)
+    s, pos, neg = F.col("score"), F.col("pos"), F.col("neg")
+    rows = pos + neg
+    q = clip_probability(s)
+    above = s > 0.5
+    base = counts.groupBy(*by).agg(
+        F.sum(rows).alias("n"),
+        F.sum(pos).alias("positives"),
+        F.sum(pos * -F.log(q) + neg * -F.log(F.lit(1.0) - q)).alias("_ll"),
+        F.sum(pos * (F.lit(1.0) - s) * (F.lit(1.0) - s) + neg * s * s).alias("_sq"),
+        F.sum(F.when(above, pos).otherwise(neg)).alias("_correct"),
+        F.sum(F.when(above, pos).otherwise(0)).alias("_tp"),
+        F.sum(F.when(above, rows).otherwise(0)).alias("_pp"),
     )
-    auc = M.roc_auc(scores, by)
-    ece = C.calibration_error(scores, by).select(*by, "ece")
+    auc = M.roc_auc_from_counts(counts, by)
+    binned = counts.withColumn("_bin", C.edges_below(s)).groupBy(*by, "_bin").agg(
+        F.sum(F.when(s > 0, rows).otherwise(0)).alias("nb"),
+        F.sum(F.when(s > 0, pos).otherwise(0)).alias("yb"),
+        F.sum(F.when(s > 0, rows * s).otherwise(0.0)).alias("pb"),
+    )
+    gap = F.when(F.col("nb") > 0, F.abs(F.col("yb") / F.col("nb") - F.col("pb") / F.col("nb")) * F.col("nb")).otherwise(0.0)
+    ece = binned.groupBy(*by).agg(F.sum(gap).alias("_gap"))
+    n = F.col("n")
     return base.join(auc, by).join(ece, by).select(
         *by,
-        "n",
-        "positives",
+        n.cast("bigint").alias("n"),
+        F.col("positives").cast("bigint").alias("positives"),
         "auc",
-        "log_loss",
-        "brier",
-        safe_divide(F.col("_correct"), F.col("n"), 0.0).alias("accuracy"),
+        (F.col("_ll") / n).alias("log_loss"),
+        (F.col("_sq") / n).alias("brier"),
+        safe_divide(F.col("_correct"), n, 0.0).alias("accuracy"),
         safe_divide(F.col("_tp"), F.col("_pp"), 0.0).alias("precision"),
         safe_divide(F.col("_tp"), F.col("positives"), 0.0).alias("recall"),
-        "ece",
+        (F.col("_gap") / n).alias("ece"),
     )
 
 

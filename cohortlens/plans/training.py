@@ -265,7 +265,7 @@ def benchmark(
     prep = prepare(spark, data_dir)
     fams = families or FAMILIES
     # Families are independent: search them concurrently so small jobs overlap.
-    with ThreadPoolExecutor(max_workers=len(fams)) as pool:
+    with ThreadPoolExecutor(max_workers=min(2, len(fams))) as pool:
         results = list(pool.map(lambda f: run_family(spark, prep, f, (grids or {}).get(f), out, parallelism), fams))
     keys = ("model", "auc_roc", "accuracy", "precision", "recall", "log_loss", "best_cv_logloss", "best_params")
     rows = [tuple(r[k] for k in keys) for r in results]

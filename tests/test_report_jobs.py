@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.plans import reports as RP
+from cohortlens.plans import workflow as W
 from cohortlens.plans.reference import reference_sql
 from tests.helpers import assert_frames_match, duckdb_frame, spark_frame
 
@@ -15,7 +16,7 @@ JOBS = {
     "param_sensitivity": RP.param_sensitivity,
     "sensitivity_overview": RP.sensitivity_overview,
     "normalize_comparison": RP.normalize_comparison,
-    "report_leaderboard": RP.report_leaderboard,
+    "report_leaderboard": W.report_leaderboard,
     "best_model": RP.best_model,
     "query_leaderboard": RP.query_leaderboard,
     "feature_importance": RP.feature_importance,
