@@ -162,13 +162,18 @@ def platt_scaling(
     tol: float = 1e-12,
 ) -> DataFrame:
     """Fit q = 1 / (1 + exp(a f + b)) per group with smoothed targets
-    (N+ + 1)/(N+ + 2) and 1/(N- + 2), by Newton's method with backtracking.
+    (N+ + 1)/(N+ + 2) and 1/(N- + 2), by Newton's method.
 
-    Rows are first collapsed to (group, score, label) counts. Each Newton step is
-    one grouped aggregate of gradient and Hessian (and one of trial objectives),
-    so the driver only ever holds a few numbers per group.
+    Rows are first collapsed to (group, score, label) counts and cached. Each
+    Newton step is one grouped aggregate of objective, gradient and Hessian at the
+    current parameters, which are inlined as literal maps keyed by group (one
+    entry per group), so no per-step join is needed. A step that raises the
+    objective is halved instead of taken. The driver holds a few numbers per group.
     """
+    from pyspark.sql import types as T
+
     spark = scores.sparkSession
+    gkey = F.concat_ws("\u0001", *[F.col(c).cast("string") for c in by]) if by else F.lit("")
     totals = scores.groupBy(*by).agg(
         F.count_if(F.col(label) == 1).alias("_np"), F.count_if(F.col(label) == 0).alias("_nn")
     ).where((F.col("_np") > 0) & (F.col("_nn") > 0))
@@ -178,6 +183,7 @@ def platt_scaling(
         .join(totals, by)
         .select(
             *by,
+            gkey.alias("_k"),
             "_f",
             "_w",
             F.when(F.col("_y") == 1, (F.col("_np") + 1.0) / (F.col("_np") + 2.0))
@@ -187,92 +193,70 @@ def platt_scaling(
     )
     # Reused by every Newton step; small (one row per distinct score and class).
     compact = compact.cache()
-    groups = {tuple(r[c] for c in by): (r["_np"], r["_nn"]) for r in totals.collect()}
-    params = {g: [0.0, math.log((nn + 1.0) / (np_ + 1.0))] for g, (np_, nn) in groups.items()}
-    key_schema = [scores.schema[c] for c in by]
-
-    def param_frame(values: dict[tuple, list[list[float]]]) -> DataFrame:
-        from pyspark.sql import types as T
-
-        schema = T.StructType(
-            key_schema
-            + [T.StructField("_c", T.IntegerType()), T.StructField("_a", T.DoubleType()), T.StructField("_b", T.DoubleType())]
-        )
-        rows = [g + (i, float(a), float(b)) for g, cands in values.items() for i, (a, b) in enumerate(cands)]
-        return spark.createDataFrame(rows, schema)
-
-    def objectives(cands: dict[tuple, list[list[float]]]) -> dict[tuple, list[float]]:
-        z = F.col("_a") * F.col("_f") + F.col("_b")
-        loss = F.col("_w") * (F.col("_t") * _softplus(z) + (F.lit(1.0) - F.col("_t")) * _softplus(-z))
-        rows = compact.join(F.broadcast(param_frame(cands)), by).groupBy(*by, "_c").agg(F.sum(loss).alias("_o")).collect()
-        out: dict[tuple, list[float]] = {g: [math.inf] * len(c) for g, c in cands.items()}
-        for r in rows:
-            out[tuple(r[c] for c in by)][r["_c"]] = r["_o"]
-        return out
-
+    groups = {}
+    for r in totals.select(*by, gkey.alias("_k"), "_np", "_nn").collect():
+        groups[r["_k"]] = (tuple(r[c] for c in by), r["_np"], r["_nn"])
+    params = {k: (0.0, math.log((nn + 1.0) / (np_ + 1.0))) for k, (_, np_, nn) in groups.items()}
+    prev: dict[str, tuple[float, tuple[float, float]]] = {}
     active = set(params)
-    current = objectives({g: [params[g]] for g in params})
-    current = {g: v[0] for g, v in current.items()}
+
     for _ in range(max_iter):
         if not active:
             break
-        z = F.col("_a") * F.col("_f") + F.col("_b")
+        keys = sorted(active)
+        a_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(float(params[k][0])))])
+        b_map = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(float(params[k][1])))])
+        a, b = F.element_at(a_map, F.col("_k")), F.element_at(b_map, F.col("_k"))
+        z = a * F.col("_f") + b
         q = F.lit(1.0) / (F.lit(1.0) + F.exp(z))
-        r = F.col("_t") - q
-        h = q * (F.lit(1.0) - q)
-        grads = (
-            compact.join(F.broadcast(param_frame({g: [params[g]] for g in active})), by)
-            .groupBy(*by)
+        resid = F.col("_t") - q
+        curv = q * (F.lit(1.0) - q)
+        w = F.col("_w")
+        loss = w * (F.col("_t") * _softplus(z) + (F.lit(1.0) - F.col("_t")) * _softplus(-z))
+        rows = (
+            compact.where(F.col("_k").isin(keys))
+            .groupBy("_k")
             .agg(
-                F.sum(F.col("_w") * r * F.col("_f")).alias("ga"),
-                F.sum(F.col("_w") * r).alias("gb"),
-                F.sum(F.col("_w") * h * F.col("_f") * F.col("_f")).alias("haa"),
-                F.sum(F.col("_w") * h * F.col("_f")).alias("hab"),
-                F.sum(F.col("_w") * h).alias("hbb"),
+                F.sum(loss).alias("obj"),
+                F.sum(w * resid * F.col("_f")).alias("ga"),
+                F.sum(w * resid).alias("gb"),
+                F.sum(w * curv * F.col("_f") * F.col("_f")).alias("haa"),
+                F.sum(w * curv * F.col("_f")).alias("hab"),
+                F.sum(w * curv).alias("hbb"),
             )
             .collect()
         )
-        cands = {}
-        for row in grads:
-            g = tuple(row[c] for c in by)
-            ga, gb = row["ga"], row["gb"]
-            haa, hab, hbb = row["haa"] + 1e-12, row["hab"], row["hbb"] + 1e-12
+        for r in rows:
+            k = r["_k"]
+            obj = r["obj"]
+            if k in prev and obj > prev[k][0] * (1 + 1e-15):
+                # The last step went uphill: go back halfway towards the previous point.
+                old_obj, (pa, pb) = prev[k]
+                ca, cb = params[k]
+                params[k] = ((pa + ca) / 2.0, (pb + cb) / 2.0)
+                if abs(ca - pa) + abs(cb - pb) < 1e-15:
+                    params[k] = (pa, pb)
+                    active.discard(k)
+                continue
+            if k in prev and abs(prev[k][0] - obj) <= tol * (1.0 + abs(obj)):
+                active.discard(k)
+                continue
+            haa, hab, hbb = r["haa"] + 1e-12, r["hab"], r["hbb"] + 1e-12
             det = haa * hbb - hab * hab
-            if abs(ga) < tol * (1 + abs(current[g])) and abs(gb) < tol * (1 + abs(current[g])) or det <= 0:
-                active.discard(g)
+            if det <= 0:
+                active.discard(k)
                 continue
+            ga, gb = r["ga"], r["gb"]
             da = -(hbb * ga - hab * gb) / det
             db = -(haa * gb - hab * ga) / det
-            a0, b0 = params[g]
-            cands[g] = [[a0 + s * da, b0 + s * db] for s in (1.0, 0.5, 0.25, 0.125, 0.0625, 1 / 32, 1 / 64, 1 / 128)]
-            cands[g].append([ga, gb])
-        if not cands:
-            break
-        trial = objectives({g: c[:-1] for g, c in cands.items()})
-        for g, c in cands.items():
-            ga, gb = c[-1]
-            a0, b0 = params[g]
-            step_dir = (c[0][0] - a0, c[0][1] - b0)
-            decrease = ga * step_dir[0] + gb * step_dir[1]
-            chosen = None
-            for i, obj in enumerate(trial[g]):
-                s = 0.5**i
-                if obj <= current[g] + 1e-4 * s * decrease:
-                    chosen = i
-                    break
-            if chosen is None:
-                active.discard(g)
-                continue
-            new_obj = trial[g][chosen]
-            params[g] = c[chosen]
-            if abs(current[g] - new_obj) <= tol * (1 + abs(current[g])):
-                active.discard(g)
-            current[g] = new_obj
+            prev[k] = (obj, params[k])
+            params[k] = (params[k][0] + da, params[k][1] + db)
+            if abs(da) + abs(db) < 1e-13 * (1.0 + abs(params[k][0]) + abs(params[k][1])):
+                active.discard(k)
     compact.unpersist()
-    from pyspark.sql import types as T
-
+    key_fields = [scores.schema[c] for c in by]
     schema = T.StructType(
-        key_schema + [T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType()), T.StructField("n", T.LongType())]
+        key_fields + [T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType()), T.StructField("n", T.LongType())]
     )
-    rows = [g + (float(params[g][0]), float(params[g][1]), int(sum(groups[g]))) for g in params]
-    return spark.createDataFrame(rows, schema)
+    out = [groups[k][0] + (float(params[k][0]), float(params[k][1]), int(groups[k][1] + groups[k][2])) for k in params]
+    return spark.createDataFrame(out, schema)

@@ -233,6 +233,7 @@ def grid_search(
     parallelism: int = 4,
     seed: int = SEED,
     key_cols: list[str] | None = None,
+    partitions: int | None = None,
 ) -> list[dict]:
     """Fit every configuration on every fold; log train and held-out negative log-loss and times.
 
@@ -242,14 +243,20 @@ def grid_search(
     """
     configs = param_grid(family, grid)
     uses_weight = family in ("logistic", "rf", "svm")
+    # Each fold's fitted and held-out rows are built once and reused by every
+    # configuration; they keep the (sized-to-the-data) partitioning of ``folds``.
+    parts = partitions or max(1, folds.rdd.getNumPartitions())
+    fold_rows = {}
+    for k in range(n_folds):
+        fit_k = folds.where(F.col("fold") != k)
+        if uses_weight:
+            fit_k = balanced_weights(fit_k, "label")
+        fold_rows[k] = (fit_k.coalesce(parts).persist(), folds.where(F.col("fold") == k).coalesce(parts).persist())
 
     def one(task):
         idx, fold = task
         params = configs[idx]
-        fit_rows = folds.where(F.col("fold") != fold)
-        held = folds.where(F.col("fold") == fold)
-        if uses_weight:
-            fit_rows = balanced_weights(fit_rows, "label")
+        fit_rows, held = fold_rows[fold]
         t0 = time.perf_counter()
         # Inside the search the SVM's sigmoid uses the fitted rows' margins; the
         # refit of the chosen configuration uses out-of-fold margins.
@@ -270,5 +277,10 @@ def grid_search(
         }
 
     tasks = [(i, k) for i in range(len(configs)) for k in range(n_folds)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        return list(pool.map(one, tasks))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, tasks))
+    finally:
+        for fit_k, held_k in fold_rows.values():
+            fit_k.unpersist()
+            held_k.unpersist()

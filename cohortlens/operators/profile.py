@@ -507,21 +507,16 @@ def _bin_index(x: Column, first: Column, last: Column, nbins: Column) -> Column:
 def histograms(long: DataFrame, keys: list[str], integer_features: set[str]) -> DataFrame:
     """Histogram per key group of ``long`` (keys..., feature in keys, value).
 
-    Pass 1 finds n, min, max and the exact quartiles; the driver turns each group's
+    Passes 1-3 find n, min, max and the exact quartiles; the driver turns each group's
     five numbers into a bin count; pass 2 bins the values and counts them. Empty bins
     are generated from ``sequence`` so every bin appears.
     """
     spark = long.sparkSession
     q = exact_quantiles(long, keys, "value", [0.25, 0.75])
-    extremes = {
-        tuple(r[k] for k in keys): (r["mn"], r["mx"])
-        for r in long.groupBy(*keys).agg(F.min("value").alias("mn"), F.max("value").alias("mx")).collect()
-    }
     rows = []
     for r in q.collect():
         k = tuple(r[c] for c in keys)
-        lo, hi = extremes[k]
-        bins, first, last = auto_bin_count(r["n"], lo, hi, r["q0"], r["q1"], r["feature"] in integer_features)
+        bins, first, last = auto_bin_count(r["n"], r["min"], r["max"], r["q0"], r["q1"], r["feature"] in integer_features)
         rows.append(k + (bins, first, last))
     key_fields = [long.schema[k] for k in keys]
     params = spark.createDataFrame(

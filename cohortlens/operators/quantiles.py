@@ -40,7 +40,7 @@ def exact_quantiles(
     probs: list[float],
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
-    """One row per key group: ``keys``, ``n`` and ``q0``, ``q1``, ... for ``probs``.
+    """One row per key group: ``keys``, ``n``, ``min``, ``max`` and ``q0``, ``q1``, ... for ``probs``.
 
     Null values are ignored; a group with no values is absent. Groups must be few
     (one per feature and class, say): one row per group passes through the driver.
@@ -54,6 +54,8 @@ def exact_quantiles(
 
     stats = vals.groupBy(*keys).agg(
         F.count("_v").alias("_n"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
         F.percentile_approx("_v", bracket_probs, accuracy).alias("_br"),
     ).collect()
     if not stats:
@@ -117,20 +119,21 @@ def exact_quantiles(
         .collect()
     )
     n_of = {tuple(r[k] for k in keys): r["_n"] for r in stats}
+    ends = {tuple(r[k] for k in keys): (r["_min"], r["_max"]) for r in stats}
     out: dict[tuple, list] = {k: [None] * len(probs) for k in n_of}
     for r in picked:
         k = tuple(r[c] for c in keys)
         i = r["_i"]
         h = (n_of[k] - 1) * probs[i]
         out[k][i] = _lerp(r["_x_lo"], r["_x_hi"], h - math.floor(h))
-    result_rows = [k + (n_of[k],) + tuple(v) for k, v in out.items()]
+    result_rows = [k + (n_of[k],) + ends[k] + tuple(v) for k, v in out.items()]
     return spark.createDataFrame(result_rows, _result_schema(long_df, keys, probs))
 
 
 def _result_schema(long_df: DataFrame, keys: list[str], probs: list[float]) -> T.StructType:
     return T.StructType(
         [long_df.schema[k] for k in keys]
-        + [T.StructField("n", T.LongType())]
+        + [T.StructField("n", T.LongType()), T.StructField("min", T.DoubleType()), T.StructField("max", T.DoubleType())]
         + [T.StructField(f"q{i}", T.DoubleType()) for i in range(len(probs))]
     )
 

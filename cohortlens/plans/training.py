@@ -45,6 +45,7 @@ class Prepared:
     folds: DataFrame
     medians: dict
     decision: dict
+    parts: int = 1
 
     def release(self) -> None:
         for df in (self.train, self.test, self.folds):
@@ -61,9 +62,13 @@ def _with_label(df: DataFrame) -> DataFrame:
 ROWS_PER_PARTITION = 200_000
 
 
+def partitions_for(rows: int) -> int:
+    return max(1, -(-rows // ROWS_PER_PARTITION))
+
+
 def right_sized(df: DataFrame, rows: int) -> DataFrame:
     """Coalesce to about one partition per ROWS_PER_PARTITION rows (never more than now)."""
-    target = max(1, -(-rows // ROWS_PER_PARTITION))
+    target = partitions_for(rows)
     return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
 
 
@@ -91,6 +96,7 @@ def prepare(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SE
         right_sized(folds, n_train).persist(),
         medians,
         decision,
+        partitions_for(n_train),
     )
     split.unpersist()
     return prepared
@@ -102,7 +108,8 @@ def weighted(train: DataFrame, family: str) -> DataFrame:
 
 
 def fit(prep: Prepared, family: str, params: dict, seed: int = SEED) -> PipelineModel:
-    return MD.fit_model(family, weighted(prep.train, family), INTAKE_FEATURES, params, seed, KEY_COLS)
+    rows = weighted(prep.train, family).coalesce(prep.parts)
+    return MD.fit_model(family, rows, INTAKE_FEATURES, params, seed, KEY_COLS)
 
 
 def score_test(model: PipelineModel, prep: Prepared) -> DataFrame:
@@ -133,7 +140,7 @@ SEARCH_SCHEMA = T.StructType(
 
 def search(spark: SparkSession, prep: Prepared, family: str, grid: dict | None = None, n_folds: int = 5, parallelism: int = 4) -> DataFrame:
     """Grid search of one family over the prepared folds, as a (configuration, fold) log."""
-    records = MD.grid_search(prep.folds, family, INTAKE_FEATURES, grid, n_folds, parallelism, SEED, KEY_COLS)
+    records = MD.grid_search(prep.folds, family, INTAKE_FEATURES, grid, n_folds, parallelism, SEED, KEY_COLS, prep.parts)
     rows = [tuple(r[f.name] for f in SEARCH_SCHEMA.fields) for r in records]
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
@@ -289,17 +296,68 @@ def quick_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark(spark, data_dir, out=output_dir(spark, "benchmark_classifiers"), grids=MD.COMPACT_GRIDS)
 
 
+def model_terms(model: PipelineModel, family: str) -> list[tuple[str, str, float]]:
+    """(term, kind, value) of a fitted model: coefficients and intercept of a
+    logistic model, importances of tree ensembles, nothing for the kernel SVM."""
+    last = model.stages[-1]
+    if family == "logistic":
+        rows = [(f, "coefficient", float(v)) for f, v in zip(INTAKE_FEATURES, last.coefficients.toArray())]
+        return rows + [("(intercept)", "intercept", float(last.intercept))]
+    if family in ("rf", "xgb"):
+        return [(f, "importance", float(v)) for f, v in zip(INTAKE_FEATURES, last.featureImportances.toArray())]
+    return []
+
+
+def write_evaluation(spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, out: str) -> None:
+    """Test-set evaluation and explanation tables of one refitted model."""
+    from cohortlens.operators import calibration as C
+    from cohortlens.operators import embed as EM
+    from cohortlens.operators import explain as X
+    from cohortlens.sources import documents as D
+
+    scored = score_test(model, prep).withColumn("family", F.lit(family))
+    by = ["family"]
+    cm = M.confusion_matrix(scored, by)
+    D.write_csv(cm, os.path.join(out, "confusion_matrix"))
+    D.write_csv(M.classification_report(cm, by), os.path.join(out, "classification_report"))
+    D.write_parquet(M.roc_curve(scored, by), os.path.join(out, "roc_curve"))
+    D.write_parquet(M.pr_curve(scored, by), os.path.join(out, "pr_curve"))
+    D.write_parquet(C.reliability_bins(scored, by), os.path.join(out, "reliability_bins"))
+    terms = spark.createDataFrame(
+        [(family, *t) for t in model_terms(model, family)] or [], "family string, term string, kind string, value double"
+    )
+    D.write_csv(X.feature_importance(terms, by), os.path.join(out, "feature_importance"))
+    if family == "logistic":
+        weights = terms.where(F.col("kind") == "coefficient").select("family", F.col("term").alias("feature"), F.col("value").alias("w"))
+        intercepts = terms.where(F.col("kind") == "intercept").select("family", F.col("value").alias("b"))
+        means = X.background_means(prep.train, INTAKE_FEATURES)
+        rows = prep.test.withColumn("family", F.lit(family))
+        att = X.linear_attributions(rows, weights, intercepts, means, [INTAKE_KEY], by, INTAKE_FEATURES)
+        D.write_csv(X.attribution_summary(att, by, 25), os.path.join(out, "attribution_summary"))
+    both = prep.train.withColumn("split", F.lit("train")).unionByName(prep.test.withColumn("split", F.lit("test")))
+    projection, _ = EM.pca(both, INTAKE_FEATURES, [INTAKE_KEY, "copy_no", "split", INTAKE_LABEL], k=2)
+    D.write_parquet(projection, os.path.join(out, "projection"))
+
+
 def train_one_family(spark: SparkSession, data_dir: str, family: str = "logistic", grid: dict | None = None) -> DataFrame:
-    """Cross-validation table of one family's search; the refitted model, test
-    evaluation tables and explanations are written under the shared folder."""
+    """Cross-validation table of one family's search. The refitted model, test
+    evaluation tables, term importance, attributions and a 2-D projection of the
+    training and test rows are written under the shared folder."""
     if family not in MD.FAMILY_GRIDS:
         raise ValueError(f"unknown model family {family!r}")
     out = output_dir(spark, "train_one_family")
     prep = prepare(spark, data_dir)
-    r = run_family(spark, prep, family, grid, out)
-    cv = r["cv"].select(
+    log = search(spark, prep, family, grid)
+    cv = summarize_search(log, family)
+    best = TU.best_configurations(cv, ["family"]).first()
+    model = fit(prep, family, json.loads(best["params"]))
+    model.write().overwrite().save(os.path.join(out, "model"))
+    write_evaluation(spark, prep, family, model, out)
+    rows = cv.select(
         "param_set_index", "params", "mean_test_score", "std_test_score", "mean_loss", "rank_test_score"
-    ).orderBy("param_set_index")
-    rows = cv.collect()
+    ).orderBy("param_set_index").collect()
     prep.release()
-    return spark.createDataFrame(rows, "param_set_index int, params string, mean_test_score double, std_test_score double, mean_loss double, rank_test_score int")
+    return spark.createDataFrame(
+        rows,
+        "param_set_index int, params string, mean_test_score double, std_test_score double, mean_loss double, rank_test_score int",
+    )

@@ -68,3 +68,15 @@ def test_predict_scores_loads_saved_model(spark, sf_small, tmp_path):
     assert {r.record_id: r.prob for r in first} == {r.record_id: r.prob for r in again}
     assert all((r.pred == 1) == (r.prob > 0.5) for r in first)
     assert len(first) == spark.read.parquet(f"{sf_small}/intake_records.parquet").count()
+
+
+def test_train_one_family_laws(spark, sf_small):
+    grid = {"C": [0.1, 1]}
+    cv = TR.train_one_family(spark, sf_small, "logistic", grid).orderBy("param_set_index").collect()
+    assert [r.param_set_index for r in cv] == [0, 1]
+    assert [r.params for r in cv] == ['{"C": 0.1}', '{"C": 1}']
+    assert all(math.isclose(r.mean_loss, -r.mean_test_score) for r in cv)
+    best = min(cv, key=lambda r: (r.mean_loss, r.param_set_index))
+    assert best.rank_test_score == 1
+    with pytest.raises(ValueError):
+        TR.train_one_family(spark, sf_small, "lgbm")
