@@ -18,7 +18,13 @@ from cohortlens.functions.hashing import hash_bucket, seeded_hash
 from cohortlens.operators.profile import binary_entropy
 from cohortlens.operators.ranking import rank_within
 
-RANK_BUCKET_BITS = 12
+# Rows per bucket window in the bucketed ranks; the bucket count grows with the data.
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_bits(rows: int) -> int:
+    """Hash-bucket bits so that each bucket holds about ROWS_PER_BUCKET rows (at least 2**8 buckets)."""
+    return int(min(24, max(8, math.ceil(math.log2(max(1, rows) / ROWS_PER_BUCKET + 1)) + 8)))
 
 
 def class_sizes(df: DataFrame, label: str) -> dict:
@@ -59,10 +65,9 @@ def stratified_split(
     """
     sizes = class_sizes(df, label)
     quotas = test_quotas(sizes, test_size)
+    bits = bucket_bits(max(sizes.values()) if sizes else 0)
     hashed = df.withColumn("_h", seeded_hash(seed, key))
-    ranked = rank_within(
-        hashed, [label], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h"), RANK_BUCKET_BITS), "class_rank"
-    )
+    ranked = rank_within(hashed, [label], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h"), bits), "class_rank")
     quota = _per_class(label, quotas, 0)
     return (
         ranked.withColumn("split", F.when(F.col("class_rank") < quota, F.lit("test")).otherwise(F.lit("train")))
@@ -146,7 +151,8 @@ def sample_rows(df: DataFrame, key: str, n: int = 200, seed: int = 42) -> DataFr
 def shuffle_rows(df: DataFrame, key: str, seed: int = 42, rank_col: str = "row_no") -> DataFrame:
     """Seeded permutation: ``row_no`` is the rank by (hash of '<seed>:shuffle:<key>', key)."""
     hashed = df.withColumn("_h", seeded_hash(f"{seed}:shuffle", key))
-    ranked = rank_within(hashed, [], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h"), RANK_BUCKET_BITS), rank_col)
+    bits = bucket_bits(df.count())
+    ranked = rank_within(hashed, [], [F.col("_h"), F.col(key)], hash_bucket(F.col("_h"), bits), rank_col)
     return ranked.drop("_h")
 
 

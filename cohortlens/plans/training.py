@@ -27,7 +27,7 @@ from cohortlens.operators import models as MD
 from cohortlens.operators import tuning as TU
 from cohortlens.operators.prepare import feature_medians_map, fill_with
 from cohortlens.operators.ranking import rank_within
-from cohortlens.operators.sampling import RANK_BUCKET_BITS, balanced_weights
+from cohortlens.operators.sampling import balanced_weights, bucket_bits
 from cohortlens.plans.intake import SEED, rebalance, split_intake
 from cohortlens.plans.views import INTAKE_FEATURES, INTAKE_KEY, INTAKE_LABEL, load_intake
 from cohortlens.sources.storage import output_dir, stable_dir
@@ -85,7 +85,7 @@ def prepare(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SE
     hashed = train.withColumn("_h", seeded_hash(seed, INTAKE_KEY))
     ranked = rank_within(
         hashed, [INTAKE_LABEL], [F.col("_h"), F.col(INTAKE_KEY), F.col("copy_no")],
-        hash_bucket(F.col("_h"), RANK_BUCKET_BITS), "_fold_rank",
+        hash_bucket(F.col("_h"), bucket_bits(_train_rows(decision, split))), "_fold_rank",
     )
     folds = ranked.withColumn("fold", F.pmod(F.col("_fold_rank"), F.lit(n_folds)).cast("int")).drop("_h", "_fold_rank")
     n_train = train.count()
@@ -102,6 +102,11 @@ def prepare(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SE
     return prepared
 
 
+def _train_rows(decision: dict, split: DataFrame) -> int:
+    """Upper bound on rebalanced training rows: twice the training rows."""
+    return 2 * split.where(F.col("split") == "train").count()
+
+
 def weighted(train: DataFrame, family: str) -> DataFrame:
     """Balanced class weights on the rows being fitted, for the weighted families."""
     return balanced_weights(train, "label") if family in ("logistic", "rf", "svm") else train
@@ -361,3 +366,25 @@ def train_one_family(spark: SparkSession, data_dir: str, family: str = "logistic
         rows,
         "param_set_index int, params string, mean_test_score double, std_test_score double, mean_loss double, rank_test_score int",
     )
+
+
+def tree_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800) -> DataFrame:
+    """Exact cover-weighted Shapley values of the forest (class-1 probability) and
+    the boosted trees (log-odds) on up to ``max_rows`` sampled test records."""
+    from cohortlens.operators.sampling import sample_rows
+    from cohortlens.operators.trees import read_tree_ensemble, tree_shap
+
+    out = output_dir(spark, "tree_attributions")
+    prep = prepare(spark, data_dir)
+    rows = sample_rows(prep.test, INTAKE_KEY, max_rows, SEED)
+    parts = []
+    for family, params in (("rf", {"n_estimators": 100, "max_depth": 10}), ("xgb", {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1})):
+        path = os.path.join(out, "models", family)
+        fit(prep, family, params).write().overwrite().save(path)
+        ensemble = read_tree_ensemble(spark, path)
+        parts.append(tree_shap(rows, INTAKE_FEATURES, [INTAKE_KEY], ensemble).withColumn("family", F.lit(family)))
+    result = parts[0].unionByName(parts[1]).select("family", INTAKE_KEY, "feature", "shap", "base_value", "units")
+    path = os.path.join(out, "attributions")
+    result.write.mode("overwrite").parquet(path)
+    prep.release()
+    return spark.read.parquet(path)
