@@ -126,3 +126,51 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+# Text that pandas' CSV reader treats as missing by default.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """A headered CSV file with missing-value tokens turned into null and column
+    types inferred from the values: integer, then double, then boolean, else text.
+
+    Every cell is read as text first (Spark's ``nullValue`` takes one token only);
+    one aggregate then checks, for all columns at once, which casts succeed on
+    every non-null value.
+    """
+    from pyspark.sql import functions as F
+
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    cleaned = raw.select(
+        *[F.when(F.col(f"`{c}`").isin(MISSING_TOKENS), None).otherwise(F.col(f"`{c}`")).alias(c) for c in raw.columns]
+    )
+    checks = []
+    for i, c in enumerate(raw.columns):
+        v = F.col(f"`{c}`")
+        present = v.isNotNull()
+        checks += [
+            F.count_if(present & v.try_cast("bigint").isNull()).alias(f"i{i}"),
+            F.count_if(present & v.try_cast("double").isNull()).alias(f"d{i}"),
+            F.count_if(present & ~F.lower(v).isin("true", "false")).alias(f"b{i}"),
+            F.count_if(present).alias(f"n{i}"),
+        ]
+    bad = cleaned.agg(*checks).first()
+    cols = []
+    for i, c in enumerate(raw.columns):
+        v = F.col(f"`{c}`")
+        if bad[f"n{i}"] == 0:
+            cols.append(v.cast("double").alias(c))
+        elif bad[f"i{i}"] == 0:
+            cols.append(v.cast("bigint").alias(c))
+        elif bad[f"d{i}"] == 0:
+            cols.append(v.cast("double").alias(c))
+        elif bad[f"b{i}"] == 0:
+            cols.append((F.lower(v) == "true").alias(c))
+        else:
+            cols.append(v.alias(c))
+    return cleaned.select(*cols)
