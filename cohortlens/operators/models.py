@@ -91,11 +91,17 @@ def _reg_param(c: float, weight_sum: float) -> float:
     return 1.0 / (float(c) * weight_sum)
 
 
-def rff_sql(features: list[str], gamma: float, components: int = RFF_COMPONENTS, seed: int = SEED) -> tuple[list[str], list[str]]:
-    """Random Fourier feature expressions sqrt(2/D) cos(w . x + b), w ~ N(0, 2 gamma), b ~ U(0, 2 pi)."""
+def rff_weights(n_features: int, gamma: float, components: int = RFF_COMPONENTS, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Random Fourier weights w ~ N(0, 2 gamma) and phases b ~ U(0, 2 pi)."""
     rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, len(features)))
+    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(components, n_features))
     b = rng.uniform(0.0, 2.0 * math.pi, size=components)
+    return w, b
+
+
+def rff_sql(features: list[str], gamma: float, components: int = RFF_COMPONENTS, seed: int = SEED) -> tuple[list[str], list[str]]:
+    """Random Fourier feature expressions sqrt(2/D) cos(w . x + b)."""
+    w, b = rff_weights(len(features), gamma, components, seed)
     scale = math.sqrt(2.0 / components)
     names, exprs = [], []
     for j in range(components):
@@ -131,23 +137,25 @@ def _margin_sql(rff_exprs: list[str], coef: np.ndarray, intercept: float) -> str
     return f"({terms} + ({intercept!r}))"
 
 
-def fit_kernel_svm(
+def kernel_svm_parameters(
     train: DataFrame,
     features: list[str],
     params: dict,
     platt_folds: int = PLATT_FOLDS,
     seed: int = SEED,
     key_cols: list[str] | None = None,
-) -> PipelineModel:
-    """Class-weighted RBF SVM (random Fourier features + LinearSVC) with a Platt
-    sigmoid fitted on out-of-fold margins (``platt_folds`` inner folds; below 2,
-    on the fitted rows' own margins). ``train`` has features, label, weight and
-    the ``key_cols`` that identify a row (they seed the inner folds)."""
+) -> dict:
+    """Fit a class-weighted RBF SVM (random Fourier features + LinearSVC) with a
+    Platt sigmoid on out-of-fold margins (``platt_folds`` inner folds; below 2, on
+    the fitted rows' own margins). Returns the model-sized parameters:
+    Fourier weights and phases, linear coefficients and intercept, sigmoid a, b.
+    ``train`` has the features, label, weight and the ``key_cols`` of a row."""
     gamma = _svm_gamma(train, features, params.get("gamma", "scale"))
     names, exprs = rff_sql(features, gamma, seed=seed)
     c = float(params.get("C", 1.0))
     coef, icpt = _fit_linear_svm(train, names, exprs, c)
     margin = _margin_sql(exprs, coef, icpt)
+    folded = None
     if platt_folds >= 2:
         keys = key_cols or features
         folded = train.withColumn("_pf", F.pmod(seeded_hash(f"{seed}:platt", *keys), F.lit(platt_folds))).cache()
@@ -159,18 +167,44 @@ def fit_kernel_svm(
             margins = held if margins is None else margins.unionByName(held)
     else:
         # Sigmoid on the fitted rows' own margins: one linear fit instead of folds + 1.
-        folded = None
         margins = train.select("label", F.expr(margin).alias("_m"))
     platt = platt_scaling(margins.withColumn("_g", F.lit(0)), ["_g"], score="_m", label="label").first()
     if folded is not None:
         folded.unpersist()
     a, b = (platt["a"], platt["b"]) if platt is not None else (-1.0, 0.0)
+    w, phase = rff_weights(len(features), gamma, seed=seed)
+    return {"w": w, "phase": phase, "coef": coef, "intercept": icpt, "a": a, "b": b, "exprs": exprs, "margin_sql": margin}
+
+
+def kernel_svm_model(svm: dict) -> PipelineModel:
+    """The scorer of fitted SVM parameters as one persistable SQL stage adding ``prob``."""
+    a, b, margin = svm["a"], svm["b"], svm["margin_sql"]
     scorer = SQLTransformer(
         statement=f"SELECT *, 1.0D / (1.0D + exp(({a!r}) * {margin} + ({b!r}))) AS prob FROM __THIS__"
     )
     return PipelineModel(stages=[scorer])
 
 
+def kernel_svm_numpy(svm: dict, x: np.ndarray) -> np.ndarray:
+    """The same probability as the SQL scorer, for rows of a numpy matrix."""
+    d = svm["w"].shape[0]
+    z = math.sqrt(2.0 / d) * np.cos(x @ svm["w"].T + svm["phase"])
+    margin = z @ svm["coef"] + svm["intercept"]
+    return 1.0 / (1.0 + np.exp(svm["a"] * margin + svm["b"]))
+
+
+def fit_kernel_svm(
+    train: DataFrame,
+    features: list[str],
+    params: dict,
+    platt_folds: int = PLATT_FOLDS,
+    seed: int = SEED,
+    key_cols: list[str] | None = None,
+) -> PipelineModel:
+    """Class-weighted RBF SVM with Platt probabilities, as a one-stage pipeline."""
+    return kernel_svm_model(kernel_svm_parameters(train, features, params, platt_folds, seed, key_cols))
+
+
 def fit_model(
     family: str,
     train: DataFrame,

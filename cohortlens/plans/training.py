@@ -388,3 +388,31 @@ def tree_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800) -
     result.write.mode("overwrite").parquet(path)
     prep.release()
     return spark.read.parquet(path)
+
+
+def kernel_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800, background_rows: int = 200) -> DataFrame:
+    """Shapley values of the kernel SVM's probability (C = 1, gamma = 'scale') on up
+    to ``max_rows`` sampled test records against ``background_rows`` sampled
+    training records, every coalition of the ten features enumerated."""
+    import numpy as np
+
+    from cohortlens.operators.kernel_shap import kernel_shap
+    from cohortlens.operators.sampling import sample_rows
+
+    out = output_dir(spark, "kernel_attributions")
+    prep = prepare(spark, data_dir)
+    svm = MD.kernel_svm_parameters(
+        weighted(prep.train, "svm").coalesce(prep.parts), INTAKE_FEATURES, {"C": 1, "gamma": "scale"}, key_cols=KEY_COLS
+    )
+    originals = prep.train.where(F.col("copy_no") == 0)
+    background = np.array(
+        [[r[f] for f in INTAKE_FEATURES] for r in sample_rows(originals, INTAKE_KEY, background_rows, SEED).collect()],
+        dtype=float,
+    )
+    rows = sample_rows(prep.test, INTAKE_KEY, max_rows, SEED)
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, INTAKE_KEY)
+    result = kernel_shap(rows, INTAKE_FEATURES, [INTAKE_KEY], svm, background)
+    path = os.path.join(out, "attributions")
+    result.write.mode("overwrite").parquet(path)
+    prep.release()
+    return spark.read.parquet(path)

@@ -47,3 +47,27 @@ def test_attributions_add_up_to_model_output(spark, sf_small, tmp_path, family,
     target = p if family == "rf" else np.log(p / (1 - p))
     assert np.allclose(phi.sum(axis=1) + base, target, atol=1e-9)
     prep.release()
+
+
+def test_kernel_shapley_adds_up_and_matches_brute_force():
+    from cohortlens.operators.kernel_shap import coalition_values, shapley_values
+    from cohortlens.operators.models import kernel_svm_numpy
+
+    # A made-up random-feature SVM on three features, with a small background.
+    rng = np.random.default_rng(1)
+    svm = {"w": rng.normal(size=(7, 3)), "phase": rng.uniform(0, 6.28, 7), "coef": rng.normal(size=7), "intercept": 0.2, "a": -1.5, "b": 0.1}
+    background = rng.normal(size=(5, 3))
+    x = rng.normal(size=(4, 3))
+    v = coalition_values(svm, x, background)
+    phi = shapley_values(v, 3)
+    full = kernel_svm_numpy(svm, x)
+    base = kernel_svm_numpy(svm, background).mean()
+    assert np.allclose(phi.sum(axis=1) + base, full)
+    for r in range(len(x)):
+        brute = np.zeros(3)
+        for order in itertools.permutations(range(3)):
+            mask = 0
+            for p in order:
+                brute[p] += v[mask | (1 << p), r] - v[mask, r]
+                mask |= 1 << p
+        assert np.allclose(phi[r], brute / 6)
