@@ -201,8 +201,12 @@ def fit_kernel_svm(
     seed: int = SEED,
     key_cols: list[str] | None = None,
 ) -> PipelineModel:
-    """Class-weighted RBF SVM with Platt probabilities, as a one-stage pipeline."""
-    return kernel_svm_model(kernel_svm_parameters(train, features, params, platt_folds, seed, key_cols))
+    """Class-weighted RBF SVM with Platt probabilities, as a one-stage pipeline.
+    The fitted parameters stay available as ``model.svm_parameters`` for explainers."""
+    svm = kernel_svm_parameters(train, features, params, platt_folds, seed, key_cols)
+    model = kernel_svm_model(svm)
+    model.svm_parameters = svm
+    return model
 
 
 def fit_model(

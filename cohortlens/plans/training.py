@@ -243,11 +243,12 @@ def run_family(spark: SparkSession, prep: Prepared, family: str, grid: dict | No
     params = json.loads(best["params"])
     model = fit(prep, family, params)
     scored = score_test(model, prep)
-    metrics = test_metrics(scored)
     if out:
         model.write().overwrite().save(os.path.join(out, "models", family))
         scored.write.mode("overwrite").parquet(os.path.join(out, "test_scores", family))
+        scored = spark.read.parquet(os.path.join(out, "test_scores", family))
         cv.write.mode("overwrite").option("header", True).csv(os.path.join(out, "cv_results", family))
+    metrics = test_metrics(scored)
     return {
         "model": MD.FAMILY_NAMES[family],
         **metrics,
@@ -313,6 +314,43 @@ def model_terms(model: PipelineModel, family: str) -> list[tuple[str, str, float
     return []
 
 
+def explain_test_rows(
+    spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, terms: DataFrame, out: str, max_rows: int = 800
+) -> DataFrame | None:
+    """Attributions of up to ``max_rows`` sampled test rows with the explainer that
+    fits the family: linear for logistic, exact tree values for forests and
+    boosting, all-coalition kernel values for the SVM. Columns: family, record
+    key, feature, attribution."""
+    from cohortlens.operators import explain as X
+    from cohortlens.operators.sampling import sample_rows
+
+    rows = sample_rows(prep.test, INTAKE_KEY, max_rows, SEED).withColumn("family", F.lit(family))
+    if family == "logistic":
+        weights = terms.where(F.col("kind") == "coefficient").select("family", F.col("term").alias("feature"), F.col("value").alias("w"))
+        intercepts = terms.where(F.col("kind") == "intercept").select("family", F.col("value").alias("b"))
+        means = X.background_means(prep.train, INTAKE_FEATURES)
+        att = X.linear_attributions(rows, weights, intercepts, means, [INTAKE_KEY], ["family"], INTAKE_FEATURES)
+        return att.select("family", INTAKE_KEY, "feature", "attribution")
+    if family in ("rf", "xgb"):
+        from cohortlens.operators.trees import read_tree_ensemble, tree_shap
+
+        ensemble = read_tree_ensemble(spark, os.path.join(out, "model"))
+        shap = tree_shap(rows, INTAKE_FEATURES, [INTAKE_KEY], ensemble)
+        return shap.select(F.lit(family).alias("family"), INTAKE_KEY, "feature", F.col("shap").alias("attribution"))
+    svm = getattr(model, "svm_parameters", None)
+    if family == "svm" and svm is not None:
+        import numpy as np
+
+        from cohortlens.operators.kernel_shap import kernel_shap
+
+        originals = prep.train.where(F.col("copy_no") == 0)
+        sample = sample_rows(originals, INTAKE_KEY, 200, SEED).collect()
+        background = np.array([[r[f] for f in INTAKE_FEATURES] for r in sample], dtype=float)
+        shap = kernel_shap(rows.repartition(spark.sparkContext.defaultParallelism, INTAKE_KEY), INTAKE_FEATURES, [INTAKE_KEY], svm, background)
+        return shap.select(F.lit(family).alias("family"), INTAKE_KEY, "feature", F.col("shap").alias("attribution"))
+    return None
+
+
 def write_evaluation(spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, out: str) -> None:
     """Test-set evaluation and explanation tables of one refitted model."""
     from cohortlens.operators import calibration as C
@@ -320,7 +358,11 @@ def write_evaluation(spark: SparkSession, prep: Prepared, family: str, model: Pi
     from cohortlens.operators import explain as X
     from cohortlens.sources import documents as D
 
-    scored = score_test(model, prep).withColumn("family", F.lit(family))
+    # Score once and build every table from the written scores: the model's
+    # expressions are not repeated inside the curve plans' self-joins.
+    scores_path = os.path.join(out, "test_scores")
+    score_test(model, prep).withColumn("family", F.lit(family)).write.mode("overwrite").parquet(scores_path)
+    scored = spark.read.parquet(scores_path)
     by = ["family"]
     cm = M.confusion_matrix(scored, by)
     D.write_csv(cm, os.path.join(out, "confusion_matrix"))
@@ -332,12 +374,9 @@ def write_evaluation(spark: SparkSession, prep: Prepared, family: str, model: Pi
         [(family, *t) for t in model_terms(model, family)] or [], "family string, term string, kind string, value double"
     )
     D.write_csv(X.feature_importance(terms, by), os.path.join(out, "feature_importance"))
-    if family == "logistic":
-        weights = terms.where(F.col("kind") == "coefficient").select("family", F.col("term").alias("feature"), F.col("value").alias("w"))
-        intercepts = terms.where(F.col("kind") == "intercept").select("family", F.col("value").alias("b"))
-        means = X.background_means(prep.train, INTAKE_FEATURES)
-        rows = prep.test.withColumn("family", F.lit(family))
-        att = X.linear_attributions(rows, weights, intercepts, means, [INTAKE_KEY], by, INTAKE_FEATURES)
+    att = explain_test_rows(spark, prep, family, model, terms, out)
+    if att is not None:
+        D.write_parquet(att, os.path.join(out, "attributions"))
         D.write_csv(X.attribution_summary(att, by, 25), os.path.join(out, "attribution_summary"))
     both = prep.train.withColumn("split", F.lit("train")).unionByName(prep.test.withColumn("split", F.lit("test")))
     projection, _ = EM.pca(both, INTAKE_FEATURES, [INTAKE_KEY, "copy_no", "split", INTAKE_LABEL], k=2)
