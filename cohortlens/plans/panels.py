@@ -221,3 +221,17 @@ def profile_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     from cohortlens.sources.storage import output_dir
 
     return profile_dataset(spark, data_dir, output_dir(spark, "profile_panels"))
+
+
+def latest_panels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per panel_id: its latest version by ingested_at.
+
+    Corrections arrive as later rows of the same panel and supersede earlier
+    ones; exact resubmissions collapse. A grouped max_by keeps the work in
+    partial aggregation, so a panel with many versions is never gathered into
+    one window.
+    """
+    df = load_panels(spark, data_dir)
+    cols = [c for c in df.columns if c != "panel_id"]
+    latest = df.groupBy("panel_id").agg(F.max_by(F.struct(*cols), "ingested_at").alias("_v"))
+    return latest.select("panel_id", *[F.col(f"_v.{c}").alias(c) for c in cols])

@@ -27,6 +27,7 @@ JOBS = {
     "impute_medians": P.impute_medians,
     "standardize_features": P.standardize_features,
     "load_panels": P.load_panels_job,
+    "latest_panels": P.latest_panels,
 }
 
 
