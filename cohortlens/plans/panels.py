@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numeric import pct
 from cohortlens.operators import profile, stats
 from cohortlens.operators.prepare import class_values as class_values_op
 from cohortlens.operators.prepare import impute_medians as impute_op
@@ -235,3 +236,22 @@ def latest_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = [c for c in df.columns if c != "panel_id"]
     latest = df.groupBy("panel_id").agg(F.max_by(F.struct(*cols), "ingested_at").alias("_v"))
     return latest.select("panel_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def arrival_delays(spark: SparkSession, data_dir: str, late_after_days: float = 1.0) -> DataFrame:
+    """Per laboratory site: rows, rows that arrived more than ``late_after_days``
+    after the blood was drawn, their percent (2 places), and the mean and largest
+    delay in days. One grouped aggregate; a site with many rows is combined map-side."""
+    df = load_panels(spark, data_dir)
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("collected_at")) / F.lit(86_400_000_000.0)
+    late = delay > F.lit(float(late_after_days))
+    return (
+        df.groupBy("site_code")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(late).alias("n_late"),
+            F.avg(delay).alias("mean_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+        )
+        .select("site_code", "n", "n_late", pct(F.col("n_late"), F.col("n")).alias("late_pct"), "mean_delay_days", "max_delay_days")
+    )

@@ -28,6 +28,7 @@ JOBS = {
     "standardize_features": P.standardize_features,
     "load_panels": P.load_panels_job,
     "latest_panels": P.latest_panels,
+    "arrival_delays": P.arrival_delays,
 }
 
 
