@@ -66,15 +66,12 @@ def calibration_error(scores: DataFrame, by: list[str], label: str = "label", pr
 
 def probability_histogram(scores: DataFrame, by: list[str], prob: str = "prob", n_bins: int = N_BINS) -> DataFrame:
     """Counts in n_bins left-closed bins on [0, 1] (the last also holds 1), empty bins included."""
-    from cohortlens.operators.profile import _bin_index
+    from cohortlens.operators.profile import with_bin_index
 
-    nb = F.lit(n_bins).cast("long")
-    inside = scores.where((F.col(prob) >= 0) & (F.col(prob) <= 1))
-    counts = (
-        inside.withColumn("bin", _bin_index(F.col(prob), F.lit(0.0), F.lit(1.0), nb))
-        .groupBy(*by, "bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+    inside = scores.where((F.col(prob) >= 0) & (F.col(prob) <= 1)).select(
+        *by, F.col(prob).alias("_p"), F.lit(0.0).alias("_lo"), F.lit(1.0).alias("_hi"), F.lit(n_bins).cast("long").alias("_nb")
     )
+    counts = with_bin_index(inside, "_p", "_lo", "_hi", "_nb").groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
     groups = scores.select(*by).distinct()
     step = 1.0 / n_bins
     grid = groups.select(*by, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_bins - 1).cast("long"))).alias("bin"))

@@ -491,7 +491,8 @@ def auto_bin_count(n: int, lo: float, hi: float, q25: float, q75: float, integer
 
 def _bin_index(x: Column, first: Column, last: Column, nbins: Column) -> Column:
     """Left-closed equal-width bin of x (last bin closed), with the edge checks that
-    keep values within an ulp of an edge on the correct side."""
+    keep values within an ulp of an edge on the correct side. Prefer
+    ``with_bin_index``, which evaluates each step once."""
     step = (last - first) / nbins
 
     def edge(i: Column) -> Column:
@@ -504,6 +505,26 @@ def _bin_index(x: Column, first: Column, last: Column, nbins: Column) -> Column:
     return idx
 
 
+def with_bin_index(df: DataFrame, x: str, first: str, last: str, nbins: str, out: str = "bin") -> DataFrame:
+    """Add ``out``: the bin of ``x`` as in ``_bin_index``, one projection per step so
+    no step's expression is repeated inside the next."""
+    xv, lo, hi, nb = F.col(x), F.col(first), F.col(last), F.col(nbins)
+    step = (hi - lo) / nb
+
+    def edge(i: Column) -> Column:
+        return F.when(i == nb, hi).otherwise(i * step + lo)
+
+    staged = df.withColumn("_i0", (((xv - lo) / (hi - lo)) * nb).cast("long"))
+    staged = staged.withColumn("_i1", F.when(F.col("_i0") == nb, F.col("_i0") - 1).otherwise(F.col("_i0")))
+    staged = staged.withColumn("_e1", edge(F.col("_i1")))
+    staged = staged.withColumn("_i2", F.when(xv < F.col("_e1"), F.col("_i1") - 1).otherwise(F.col("_i1")))
+    staged = staged.withColumn("_e2", edge(F.col("_i2") + 1))
+    staged = staged.withColumn(
+        out, F.when((xv >= F.col("_e2")) & (F.col("_i2") != nb - 1), F.col("_i2") + 1).otherwise(F.col("_i2"))
+    )
+    return staged.drop("_i0", "_i1", "_e1", "_i2", "_e2")
+
+
 def histograms(long: DataFrame, keys: list[str], integer_features: set[str]) -> DataFrame:
     """Histogram per key group of ``long`` (keys..., feature in keys, value).
 
@@ -531,8 +552,7 @@ def histograms(long: DataFrame, keys: list[str], integer_features: set[str]) ->
         ),
     )
     binned = (
-        long.join(F.broadcast(params), keys)
-        .select(*keys, _bin_index(F.col("value"), F.col("_first"), F.col("_last"), F.col("_nbins")).alias("bin"))
+        with_bin_index(long.join(F.broadcast(params), keys), "value", "_first", "_last", "_nbins")
         .groupBy(*keys, "bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
