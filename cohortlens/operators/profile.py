@@ -578,11 +578,8 @@ def feature_histograms(view: Labelled) -> DataFrame:
         F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in view.numeric]))
     ).where(F.col("value").isNotNull())
     ints = {c for c in view.numeric if isinstance(view.df.schema[c].dataType, T.IntegralType)}
-    order = {c: i for i, c in enumerate(view.numeric)}
-    h = histograms(long, ["feature"], ints)
-    spark = view.df.sparkSession
-    ordinals = spark.createDataFrame(list(order.items()), "feature string, _o int")
-    return h.join(F.broadcast(ordinals), "feature").orderBy("_o", "bin").drop("_o")
+    # Rows come back unordered: sorting would add a sampling job and a shuffle.
+    return histograms(long, ["feature"], ints)
 
 
 def histograms_by_class(view: Labelled, features: list[str]) -> DataFrame:
