@@ -39,3 +39,23 @@ def test_matches_reference_sql(spark, request, name, which):
     actual = spark_frame(JOBS[name](spark, data_dir))
     expected = duckdb_frame(data_dir, reference_sql(name))
     assert_frames_match(actual, expected, rel=1e-9, abs_=1e-9)
+
+
+def test_latest_panels_one_row_per_panel(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    latest = P.latest_panels(spark, odd_dir)
+    raw = P.load_panels_job(spark, odd_dir)
+    assert latest.count() == raw.select("panel_id").distinct().count()
+    newest = raw.groupBy("panel_id").agg(F.max("ingested_at").alias("m"))
+    mismatched = latest.join(newest, "panel_id").where(F.col("ingested_at") != F.col("m")).count()
+    assert mismatched == 0
+
+
+def test_arrival_delays_cover_every_row(spark, odd_dir):
+    from pyspark.sql import functions as F
+
+    rows = P.arrival_delays(spark, odd_dir)
+    total = rows.agg(F.sum("n")).first()[0]
+    assert total == P.load_panels_job(spark, odd_dir).count()
+    assert rows.where((F.col("n_late") > F.col("n")) | (F.col("max_delay_days") < 0)).count() == 0
