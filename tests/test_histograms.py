@@ -39,3 +39,18 @@ def test_histogram_edge_cases(spark):
     assert h[h.feature == "one"][["lo", "hi", "n"]].values.tolist() == [[1.5, 2.5, 1]]
     counts, edges = np.histogram(np.array([0.0, 1.0, 0.5, 1.0]), bins="auto")
     assert h[h.feature == "e"].sort_values("bin")["n"].tolist() == counts.tolist()
+
+
+def test_histograms_by_class_match_numpy(spark, sf_small):
+    got = P.histograms_by_class(spark, sf_small).toPandas()
+    df = pd.read_parquet(f"{sf_small}/panels.parquet")
+    for c in PANEL_NUMERIC[:6]:
+        for k in (0, 1):
+            vals = df.loc[df.diagnosed_pa == k, c].dropna().to_numpy()
+            vals = vals[~np.isnan(vals.astype("float64"))]
+            if c == "age":
+                vals = vals.astype("int64")
+            counts, edges = np.histogram(vals, bins="auto")
+            mine = got[(got.feature == c) & (got.diagnosed_pa == k)].sort_values("bin")
+            assert mine["n"].tolist() == counts.tolist(), (c, k)
+            assert np.allclose(mine["lo"].to_numpy(), edges[:-1], rtol=0, atol=1e-9), (c, k)
