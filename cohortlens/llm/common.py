@@ -46,3 +46,17 @@ def words(text: Column) -> Column:
 
 def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
+
+
+#: Most ids that are broadcast to pick rows where they lie.
+BROADCAST_IDS = 1_000_000
+
+
+def picked(docs: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str = "id") -> DataFrame:
+    """Rows of ``docs`` whose id is (or with left_anti, is not) in the column ``id`` of ``ids``.
+
+    Up to BROADCAST_IDS ids are broadcast, so texts stay where they are; more are joined by a shuffle.
+    """
+    ids = ids.select(F.col("id").alias("_picked"))
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("_picked"), how)

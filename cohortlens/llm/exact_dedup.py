@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import BLANK_RUN, saved, table
+from cohortlens.llm.common import BLANK_RUN, picked, saved, table
 
 BUCKET_KEYS = 100_000
 
@@ -95,9 +95,11 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose text no smaller id has, with all their columns."""
-    copies = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("id").alias("_copy")).distinct()
-    return docs.join(copies, F.col(id_col) == F.col("_copy"), "left_anti").dropDuplicates([id_col])
+    """The rows of ``docs`` whose text no smaller id has, with all their columns; one row for each id."""
+    found = saved(exact_duplicates(docs, id_col, text_col).select("id", "kept"), "text-copies")
+    left = picked(docs, found.where("not kept"), "left_anti", id_col)
+    unique = found.where("kept").groupBy("id").count().where("count > 1").isEmpty()
+    return left if unique else left.dropDuplicates([id_col])
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,44 +23,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import saved, table
+from cohortlens.llm.common import picked, saved, table
 from cohortlens.llm.components import connected_components
+from cohortlens.llm.word_hash import hashed_words, mix
 
 #: So many of the most frequent n-grams are ordered by frequency; the others by hash.
 FREQUENT = 1 << 18
 #: Cells into which the suffix filter divides each set.
 CELLS = 48
-#: Most ids whose texts are picked by a broadcast; beyond, by a shuffled join.
-BROADCAST_IDS = 1_000_000
-WORD_CACHE = 500_000
 
 
-class _WordHashes(dict):
-    """Hash of each word seen; emptied when it grows past its bound."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORD_CACHE:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
-def ngram_set(text: str | None, n: int, hashes: dict) -> np.ndarray:
-    """Sorted 64-bit hashes of the distinct n-grams of the words, A-Z lower-cased.
+def ngram_sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
+    """For each text the sorted 64-bit hashes of its distinct word n-grams, A-Z lower-cased.
 
     A text of fewer than n words has one n-gram, its whole sequence; one without
     words has none.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(n, len(h))
-    mixed = np.full(len(h) - width + 1, width, np.uint64)
-    for k in range(width):
-        mixed = (mixed ^ h[k : len(h) - width + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    return np.unique(mixed)
+    for words in hashed_words(column):
+        grams = {}
+        for width in range(1, n + 1):
+            if width == n or (np.diff(words.ends) == width).any():
+                mixed = np.full(max(0, len(words.hashes) - width + 1), width, np.uint64)
+                for k in range(width):
+                    mixed = mix(mixed * np.uint64(0x9E3779B97F4A7C15) + words.hashes[k : k + len(mixed)])
+                grams[width] = mixed
+        for start, end in zip(words.ends[:-1].tolist(), words.ends[1:].tolist()):
+            width = min(n, end - start)
+            yield np.unique(grams[width][start : end - width + 1]) if width else np.empty(0, np.uint64)
 
 
 def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -71,9 +60,8 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
     """Two kinds of rows: each text's set size, digest and cell counts; n-grams frequent in a batch."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            sets = [ngram_set(t, n, hashes) for t in batch.column(1).to_pylist()]
+            sets = list(ngram_sets(batch.column(1), n))
             cells = [np.bincount((s >> np.uint64(32)) % np.uint64(CELLS), minlength=CELLS).astype("<i4").tolist() for s in sets]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             size = pa.array([len(s) for s in sets], pa.int64())
@@ -94,11 +82,9 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray, frequ
     """id, size and the rarest n-grams of each text, as many as two alike sets must share one of."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
             kept = []
-            for text in batch.column(1).to_pylist():
-                grams = ngram_set(text, n, hashes)
+            for grams in ngram_sets(batch.column(1), n):
                 length = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
                 if len(frequent) and len(grams):
                     at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
@@ -112,9 +98,8 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray, frequ
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for batch in batches:
-            sets = [ngram_set(t, n, hashes).view(np.int64) for t in batch.column(1).to_pylist()]
+            sets = [grams.view(np.int64) for grams in ngram_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
     return docs.mapInArrow(whole, "id long, grams array<long>")
@@ -135,8 +120,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, facts: DataFrame, n: int, perce
     close = pairs.join(a, "a").join(b, "b").where(apart * (100 + percent) <= both * (100 - percent))
     close = saved(close.select("a", "b", "size_a", "size_b"), "ngram-candidates")
     ids = saved(close.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "ngram-candidate-ids")
-    few = ids.count() <= BROADCAST_IDS
-    grams = saved(_sets(docs.join(F.broadcast(ids) if few else ids, "id", "left_semi"), n), "ngram-sets")
+    grams = saved(_sets(picked(docs, ids), n), "ngram-sets")
     joined = close.join(grams.toDF("b", "grams_b"), "b").join(grams.toDF("a", "grams_a"), "a")
     common = F.size(F.array_intersect("grams_a", "grams_b"))
     return saved(joined.where(common * (100 + percent) >= both * percent).select("a", "b"), "ngram-links")

@@ -116,3 +116,34 @@ def pages(rows, least_bytes=1000):
         again = len(b) >= least_bytes and last[b] != i
         out[i] = len(b), hashlib.sha1(b).hexdigest(), "revisit" if again else "response", last[b] if again else None
     return out
+
+
+def tokens(rows, folder):
+    """id -> (tokens, digest of ids, digest of text), by the tiktoken library."""
+    import base64
+    import os
+
+    import tiktoken
+
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
+    encoding = tiktoken.Encoding("plain", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    ids = {i: encoding.encode_ordinary(t or "") for i, t in rows}
+    return {i: (len(ids[i]), sha(" ".join(map(str, ids[i]))), sha(t or "")) for i, t in rows}
+
+
+def unigram_scores(rows):
+    """id -> (held out, tokens, known tokens, training tokens, log10 probability by smoothed counts)."""
+    import math
+    import zlib
+
+    held = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i, _ in rows}
+    tokens = {i: [*words((t or "").translate(LOWER)), None] for i, t in rows}
+    count = Counter(w for i, ws in tokens.items() if not held[i] for w in ws)
+    n = sum(count.values())
+    whole = n + 0.5 * (len(count) + 1)
+    return {
+        i: (held[i], len(ws), sum(count[w] > 0 for w in ws), n, sum(math.log10((count[w] + 0.5) / whole) for w in ws))
+        for i, ws in tokens.items()
+    }
