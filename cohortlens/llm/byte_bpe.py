@@ -103,8 +103,17 @@ def contract(tokens: list[bytes], ranks: dict[bytes, int]) -> list[int]:
     return [ranks[token] for token in tokens if token]
 
 
+def _id_lists(ids: list[bytes]) -> pa.ListArray:
+    """Lists of token ids from their 32-bit little-endian bytes."""
+    ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+
+
 class Codec:
-    """Encodes and decodes with one vocabulary, remembering what it has seen."""
+    """Encodes and decodes with one vocabulary, remembering what it has seen.
+
+    ``chunks`` and ``pieces`` hold token ids as 32-bit little-endian bytes, which join fast.
+    """
 
     def __init__(self, vocabulary: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
@@ -121,19 +130,19 @@ class Codec:
         self.db.execute("CREATE TABLE merges AS FROM pairs")
         self.db.execute("CREATE TABLE vocabulary AS FROM tokens")
         self.split = regex.compile(SPLIT)
-        self.pieces: dict[str, np.ndarray] = {}
-        self.chunks: dict[str, np.ndarray] = {}
+        self.pieces: dict[str, bytes] = {}
+        self.chunks: dict[str, bytes] = {}
 
-    def _encode_pieces(self, pieces: list[bytes]) -> list[np.ndarray]:
+    def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         size = np.array([len(p) for p in pieces])
         tokens = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(self.byte[np.frombuffer(b"".join(pieces), np.uint8)]))
         self.db.register("pieces", pa.table({"piece": pa.array(range(len(pieces)), pa.int32()), "tokens": tokens}))
         found = self.db.execute(ENCODE).to_arrow_table()
         lists = found["tokens"].combine_chunks()
-        flat, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
-        out: list = [None] * len(pieces)
-        for row, piece in enumerate(found["piece"].to_pylist()):
-            out[piece] = flat[ends[row] : ends[row + 1]]
+        flat, ends = lists.values.to_numpy().astype("<i4").tobytes(), (lists.offsets.to_numpy() * 4).tolist()
+        out = [b""] * len(pieces)
+        for piece, start, end in zip(found["piece"].to_pylist(), ends, ends[1:]):
+            out[piece] = flat[start:end]
         return out
 
     def learn(self, wanted: set[str]) -> list[str]:
@@ -145,22 +154,21 @@ class Codec:
         for piece in unknown:
             rank = self.ranks.get(data := piece.encode())
             if rank is None and len(data) > LONGEST_IN_QUERY:
-                self.pieces[piece] = np.array(contract([data[i : i + 1] for i in range(len(data))], self.ranks), np.int32)
+                self.pieces[piece] = np.array(contract([data[i : i + 1] for i in range(len(data))], self.ranks), "<i4").tobytes()
             elif rank is None:
                 hard.append((piece, data))
             else:
-                self.pieces[piece] = np.array([rank], np.int32)
+                self.pieces[piece] = rank.to_bytes(4, "little")
         for at in range(0, len(hard), PIECES_PER_QUERY):
             some = hard[at : at + PIECES_PER_QUERY]
             self.pieces.update(zip([p for p, _ in some], self._encode_pieces([d for _, d in some])))
-        empty = np.empty(0, np.int32)
         for chunk, parts in zip(new, cut):
-            self.chunks[chunk] = self.pieces[parts[0]] if len(parts) == 1 else np.concatenate([empty, *[self.pieces[p] for p in parts]])
+            self.chunks[chunk] = b"".join([self.pieces[p] for p in parts])
         return new
 
-    def decode(self, ids: list) -> list[bytes]:
+    def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of each list of ids; an id outside the vocabulary is an error."""
-        self.db.register("encoded", pa.table({"row": pa.array(range(len(ids)), pa.int64()), "tokens": pa.array(ids, pa.list_(pa.int32()))}))
+        self.db.register("encoded", pa.table({"row": pa.array(range(len(ids)), pa.int64()), "tokens": ids}))
         if self.db.execute("SELECT count(*) FROM (SELECT unnest(tokens) AS token FROM encoded) ANTI JOIN vocabulary USING (token)").fetchall()[0][0]:
             raise ValueError("ids outside the vocabulary")
         out = [b""] * len(ids)
@@ -200,8 +208,8 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             own.forget()
             cut = [chunks(text or "") for text in batch.column(1).to_pylist()]
             own.learn({c for parts in cut for c in parts})
-            ids = [np.concatenate([own.chunks[c] for c in parts]) for parts in cut]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.list_(pa.int32()))], ["id", "ids"])
+            ids = [b"".join([own.chunks[c] for c in parts]) for parts in cut]
+            yield pa.RecordBatch.from_arrays([batch.column(0), _id_lists(ids)], ["id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(encode, "id long, ids array<int>")
 
@@ -212,7 +220,7 @@ def decode_ids(encoded: DataFrame, id_col: str = "id", ids_col: str = "ids", voc
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _rows(batches):
-            data = codec(content).decode([ids or [] for ids in batch.column(1).to_pylist()])
+            data = codec(content).decode(pa.array([ids or [] for ids in batch.column(1).to_pylist()], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["id", "bytes"])
 
     return encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids")).mapInArrow(decode, "id long, bytes binary")
@@ -223,8 +231,8 @@ def _remember(own: Codec, wanted: set[str], written: dict[str, str], decoded: di
     own.learn(wanted)
     new = [c for c in wanted if c not in written]
     ids = [own.chunks[c] for c in new]
-    written.update(zip(new, (" ".join(map(str, x.tolist())) for x in ids)))
-    decoded.update(zip(new, own.decode(ids)))
+    written.update(zip(new, (" ".join(map(str, memoryview(x).cast("i"))) for x in ids)))
+    decoded.update(zip(new, own.decode(_id_lists(ids))))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
