@@ -60,3 +60,19 @@ def picked(docs: DataFrame, ids: DataFrame, how: str = "left_semi", id_col: str
     ids = ids.select(F.col("id").alias("_picked"))
     few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
     return docs.join(F.broadcast(ids) if few else ids, F.col(id_col) == F.col("_picked"), how)
+
+
+def most_frequent(counts: DataFrame, n_col: str, most: int) -> DataFrame:
+    """Rows with the highest counts, at most ``most`` of them.
+
+    The least count to take comes from a histogram of at most some hundred rows, so
+    no task sorts or sends more than belongs to the result.
+    """
+    step = F.floor(F.log2(F.col(n_col)) * 8)
+    taken, least = 0, None
+    for row in sorted(counts.groupBy(step.alias("step")).count().collect(), key=lambda r: -r["step"]):
+        taken += row["count"]
+        if taken > most:
+            break
+        least = row["step"]
+    return counts.where(F.lit(False) if least is None else step >= least)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import saved, table
+from cohortlens.llm.common import most_frequent, saved, table
 from cohortlens.llm.word_hash import hashed_words, mix
 
 #: Classes 0 to CLASSES - 2 are word endings, the last one is the end of a document.
@@ -261,7 +261,7 @@ def document_scores(docs: DataFrame) -> DataFrame:
     per_class = np.log10(class_n + 0.5 * (class_distinct + 1))
     net = train_network(read.where("classes is not null and n = 1"), class_n)
 
-    top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toPandas().sort_values("key")
+    top = most_frequent(counts, "n", FREQUENT).toPandas().sort_values("key")
     sent = docs.sparkSession.sparkContext.broadcast((top["key"].to_numpy("i8"), np.log10(top["n"].to_numpy() + 0.5), net.flat))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import picked, saved, table
+from cohortlens.llm.common import most_frequent, picked, saved, table
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.word_hash import hashed_words, mix
 
@@ -135,7 +135,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = _texts(docs, id_col, text_col)
     summary = saved(_summaries(texts, n), "ngram-summaries")
     rows = summary.where("digest is not null")
-    top = summary.where("digest is null").groupBy("id").agg(F.sum("size").alias("n")).orderBy(F.desc("n"), "id").limit(FREQUENT).toPandas()
+    often = saved(summary.where("digest is null").groupBy("id").agg(F.sum("size").alias("n")), "ngram-counts")
+    top = most_frequent(often, "n", FREQUENT).toPandas()
     frequent = top["id"].to_numpy("i8").view(np.uint64)
     order = np.argsort(frequent)
     frequent, frequency = frequent[order], top["n"].to_numpy("i8")[order]
