@@ -3,7 +3,7 @@
 Spark has no ``lgamma`` or incomplete beta / gamma functions, and p-values of
 well-separated classes fall far below the smallest double. The regularized
 incomplete beta and upper incomplete gamma functions are therefore evaluated by
-continued fractions in log space (modified Lentz method), never as ``1 - cdf``.
+continued fractions and series in log space, never as ``1 - cdf``.
 Both return natural logarithms so callers can report ``log10_p`` even when
 ``p`` underflows.
 
@@ -15,7 +15,9 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -25,37 +27,37 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 # Ship this module's code with the UDFs so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_TINY = 1e-300
-_MAX_ITER = 10_000
-_TOL = 1e-15
 _LN10 = math.log(10.0)
 
 
-def _beta_continued_fraction(a: float, b: float, x: float) -> float:
-    """Continued fraction for the incomplete beta function (converges for x < (a+1)/(a+b+2))."""
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > _TINY else _TINY)
-    h = d
-    for m in range(1, _MAX_ITER + 1):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = 1.0 + aa / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _TOL:
-            break
-    return h
+def _settled(value: Callable[[int], float]) -> float:
+    """``value(terms)`` with the number of terms doubled until the result stays the same."""
+    terms, last = 32, value(32)
+    while terms < 1 << 27:
+        terms *= 2
+        now = value(terms)
+        if abs(now - last) <= 4e-16 * abs(now):
+            return now
+        last = now
+    raise ArithmeticError("a tail probability did not settle")
+
+
+def _beta_ratio(a: float, b: float, x: float) -> float:
+    """a B(a, b) I_x(a, b) / (x^a (1 - x)^b), for x below the mean of the distribution.
+
+    The continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) is evaluated from its far end.
+    """
+
+    def from_end(pairs: int) -> float:
+        rest = 1.0
+        for m in range(pairs, -1, -1):
+            if m < pairs:
+                k = m + 1
+                rest = 1.0 + k * (b - k) * x / ((a + 2 * k - 1) * (a + 2 * k)) / rest
+            rest = 1.0 - (a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)) / rest
+        return 1.0 / rest
+
+    return _settled(from_end)
 
 
 def log_betainc(a: float, b: float, x: float, one_minus_x: float | None = None) -> float:
@@ -72,9 +74,9 @@ def log_betainc(a: float, b: float, x: float, one_minus_x: float | None = None)
         math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(y)
     )
     if x < (a + 1.0) / (a + b + 2.0):
-        return log_front + math.log(_beta_continued_fraction(a, b, x)) - math.log(a)
+        return log_front + math.log(_beta_ratio(a, b, x)) - math.log(a)
     # Reflection: I_x(a, b) = 1 - I_{1-x}(b, a); here the result is not small.
-    tail = math.exp(log_front + math.log(_beta_continued_fraction(b, a, y)) - math.log(b))
+    tail = math.exp(log_front + math.log(_beta_ratio(b, a, y)) - math.log(b))
     return math.log1p(-tail) if tail < 1.0 else -math.inf
 
 
@@ -90,38 +92,26 @@ def log_student_t_two_sided(t: float, dof: float) -> float:
     return log_betainc(dof / 2.0, 0.5, x, y)
 
 
-def _log_lower_gamma_series(s: float, z: float) -> float:
-    """ln P(s, z) by its power series (for z < s + 1)."""
-    ap = s
-    total = 1.0 / s
-    term = total
-    for _ in range(_MAX_ITER):
-        ap += 1.0
-        term *= z / ap
-        total += term
-        if abs(term) < abs(total) * _TOL:
-            break
-    return math.log(total) - z + s * math.log(z) - math.lgamma(s)
-
-
-def _log_upper_gamma_fraction(s: float, z: float) -> float:
-    """ln Q(s, z) by its continued fraction (for z >= s + 1)."""
-    b = z + 1.0 - s
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_ITER + 1):
-        an = -i * (i - s)
-        b += 2.0
-        d = an * d + b
-        d = 1.0 / (d if abs(d) > _TINY else _TINY)
-        c = b + an / c
-        c = c if abs(c) > _TINY else _TINY
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _TOL:
-            break
-    return math.log(h) - z + s * math.log(z) - math.lgamma(s)
+def _gamma_front(s: float, z: float) -> float:
+    return s * math.log(z) - z - math.lgamma(s)
+
+
+def _log_lower_gamma(s: float, z: float) -> float:
+    """ln P(s, z) for z below s + 1: the sum of z^k / (s (s+1) ... (s+k)), all terms at once."""
+    total = _settled(lambda terms: 1.0 + float(np.cumprod(z / (s + np.arange(1.0, terms))).sum()))
+    return _gamma_front(s, z) + math.log(total / s)
+
+
+def _log_upper_gamma(s: float, z: float) -> float:
+    """ln Q(s, z) for z from s + 1 on, by a continued fraction evaluated from its far end."""
+
+    def from_end(terms: int) -> float:
+        rest = z - s + 2 * terms + 1
+        for k in range(terms, 0, -1):
+            rest = z - s + 2 * k - 1 + k * (s - k) / rest
+        return rest
+
+    return _gamma_front(s, z) - math.log(_settled(from_end))
 
 
 def log_chi2_upper(statistic: float, dof: float) -> float:
@@ -134,9 +124,9 @@ def log_chi2_upper(statistic: float, dof: float) -> float:
         return -math.inf
     s, z = dof / 2.0, statistic / 2.0
     if z < s + 1.0:
-        lower = math.exp(_log_lower_gamma_series(s, z))
+        lower = math.exp(_log_lower_gamma(s, z))
         return math.log1p(-lower) if lower < 1.0 else -math.inf
-    return _log_upper_gamma_fraction(s, z)
+    return _log_upper_gamma(s, z)
 
 
 _P_SCHEMA = StructType([StructField("p", DoubleType()), StructField("log10_p", DoubleType())])

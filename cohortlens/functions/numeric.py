@@ -58,3 +58,12 @@ def log_loss_term(label: Column, prob: Column) -> Column:
     q = clip_probability(prob)
     y = label.cast("double")
     return -(y * F.log(q) + (F.lit(1.0) - y) * F.log(F.lit(1.0) - q))
+
+
+#: Decimal notation; Spark's own cast also takes forms such as ``1d``.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def trimmed(text: Column) -> Column:
+    """Text without white space at its ends, tabs and line ends included."""
+    return F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))

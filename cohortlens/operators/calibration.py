@@ -66,20 +66,19 @@ def calibration_error(scores: DataFrame, by: list[str], label: str = "label", pr
 
 def probability_histogram(scores: DataFrame, by: list[str], prob: str = "prob", n_bins: int = N_BINS) -> DataFrame:
     """Counts in n_bins left-closed bins on [0, 1] (the last also holds 1), empty bins included."""
-    from cohortlens.operators.profile import with_bin_index
-
-    inside = scores.where((F.col(prob) >= 0) & (F.col(prob) <= 1)).select(
-        *by, F.col(prob).alias("_p"), F.lit(0.0).alias("_lo"), F.lit(1.0).alias("_hi"), F.lit(n_bins).cast("long").alias("_nb")
-    )
-    counts = with_bin_index(inside, "_p", "_lo", "_hi", "_nb").groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+    width = F.lit(float(n_bins))
+    inside = scores.where((F.col(prob) >= 0) & (F.col(prob) <= 1)).select(*by, F.col(prob).alias("_p"))
+    guess = F.least(F.floor(F.col("_p") * n_bins), F.lit(n_bins - 1))
+    # the product may round across an edge; the edges k / n_bins decide
+    exact = F.when(F.col("_p") < guess / width, guess - 1).when((guess < n_bins - 1) & (F.col("_p") >= (guess + 1) / width), guess + 1)
+    counts = inside.groupBy(*by, exact.otherwise(guess).alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     groups = scores.select(*by).distinct()
-    step = 1.0 / n_bins
     grid = groups.select(*by, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_bins - 1).cast("long"))).alias("bin"))
     grid = grid.select(
         *by,
         "bin",
-        (F.col("bin") * F.lit(step)).alias("lo"),
-        F.when(F.col("bin") == n_bins - 1, F.lit(1.0)).otherwise((F.col("bin") + 1) * F.lit(step)).alias("hi"),
+        (F.col("bin") / width).alias("lo"),
+        F.when(F.col("bin") == n_bins - 1, F.lit(1.0)).otherwise((F.col("bin") + 1) / width).alias("hi"),
     )
     return grid.join(counts, [*by, "bin"], "left").select(
         *by, F.col("bin").cast("int").alias("bin"), "lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")

@@ -53,9 +53,9 @@ def linear_attributions(
     structs = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("x")) for c in features]
     long = rows.select(*model_keys, *row_keys, F.inline(F.array(*structs)))
     return (
-        long.join(F.broadcast(weights), [*model_keys, "feature"])
+        long.join(weights, [*model_keys, "feature"])
         .join(F.broadcast(means), "feature")
-        .join(F.broadcast(base), model_keys)
+        .join(base, model_keys)
         .select(
             *model_keys,
             *row_keys,

@@ -132,7 +132,7 @@ def roc_auc_from_counts(counts: DataFrame, by: list[str]) -> DataFrame:
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P") * F.col("N"))).alias("auc"))
+    return agg.select(*by, F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_num") / (F.col("P").cast("double") * F.col("N"))).alias("auc"))
 
 
 def roc_curve(scores: DataFrame, by: list[str], label: str = "label", prob: str = "prob") -> DataFrame:
@@ -222,11 +222,11 @@ def approx_roc_auc(
     above = F.col("tp") - F.col("pos")
     agg = cum.groupBy(*by).agg(
         F.sum(F.col("neg") * (above + F.col("pos") * 0.5)).alias("_num"),
-        F.sum(F.when(F.col("mixed"), F.col("pos") * F.col("neg") * 0.5).otherwise(0.0)).alias("_err"),
+        F.sum(F.when(F.col("mixed"), F.col("pos") * 0.5 * F.col("neg")).otherwise(0.0)).alias("_err"),
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    pn = F.col("P") * F.col("N")
+    pn = F.col("P").cast("double") * F.col("N")
     binned = agg.select(
         *by,
         (F.col("P") + F.col("N")).alias("n"),

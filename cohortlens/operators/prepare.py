@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlens.functions.numeric import DECIMAL_PATTERN, trimmed
 from cohortlens.operators.quantiles import approx_quantiles, exact_quantiles
 from cohortlens.operators.roles import Labelled
 
 # A decimal number as typed in an uploaded comparison: optional sign, digits with
 # an optional point (or a leading point), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 METRIC_COLUMNS = ["auc_roc", "accuracy", "precision", "recall", "log_loss", "best_cv_logloss"]
 
@@ -111,7 +111,7 @@ def rule_label(df: DataFrame, predicates: list[Column], threshold: int = 3) -> D
 
 def parse_decimal(text: Column) -> Column:
     """Trimmed text read as a finite decimal number, else null."""
-    t = F.trim(text)
+    t = trimmed(text)
     v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     finite = v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     return F.when(finite, v)
@@ -121,7 +121,7 @@ def normalize_metrics(uploads: DataFrame) -> DataFrame:
     """Clean uploaded comparison lines: model names trimmed and upper-cased, metric
     text parsed into finite doubles or null; best_params kept as written."""
     cols = [F.col(c) for c in ("upload_id", "run_id", "uploaded_at")]
-    cols.append(F.upper(F.trim(F.col("model"))).alias("model"))
+    cols.append(F.upper(trimmed(F.col("model"))).alias("model"))
     for c in METRIC_COLUMNS:
         cols.append(parse_decimal(F.col(c)).alias(c))
     cols.append(F.col("best_params"))

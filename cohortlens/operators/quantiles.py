@@ -105,16 +105,20 @@ def exact_quantiles(
     final_schema = T.StructType(br_schema.fields + [T.StructField("_below", T.LongType())])
     final = spark.createDataFrame(final_rows, final_schema)
 
-    w = Window.partitionBy(*keys, "_i").orderBy("_v")
+    # equal values count as one row, so a column that is mostly one value stays small
+    ranks = [*keys, "_i", "_lo_rank", "_hi_rank", "_below"]
+    upto = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    holds = lambda rank: (F.col("_end") - F.col("_same") <= F.col(rank)) & (F.col(rank) < F.col("_end"))
     picked = (
         vals.join(F.broadcast(final), keys)
         .where(F.col("_v").between(F.col("_a"), F.col("_b")))
-        .withColumn("_rank", F.col("_below") + F.row_number().over(w) - 1)
-        .where((F.col("_rank") == F.col("_lo_rank")) | (F.col("_rank") == F.col("_hi_rank")))
+        .groupBy(*ranks, "_v")
+        .agg(F.count(F.lit(1)).alias("_same"))
+        .withColumn("_end", F.col("_below") + F.sum("_same").over(upto))
         .groupBy(*keys, "_i")
         .agg(
-            F.max(F.when(F.col("_rank") == F.col("_lo_rank"), F.col("_v"))).alias("_x_lo"),
-            F.max(F.when(F.col("_rank") == F.col("_hi_rank"), F.col("_v"))).alias("_x_hi"),
+            F.max(F.when(holds("_lo_rank"), F.col("_v"))).alias("_x_lo"),
+            F.max(F.when(holds("_hi_rank"), F.col("_v"))).alias("_x_hi"),
         )
         .collect()
     )

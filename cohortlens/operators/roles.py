@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortlens.functions.numeric import nan_to_null
+from cohortlens.functions.numeric import DECIMAL_PATTERN, nan_to_null, trimmed
 
 
 @dataclass(frozen=True)
@@ -67,7 +67,8 @@ def numeric_reading(c: str, dt: T.DataType) -> Column:
     parsed, anything else (timestamps, binary) through its text form."""
     if isinstance(dt, T.BooleanType):
         return F.col(c).cast("int").cast("double")
-    return F.expr(f"try_cast(trim(cast(`{c}` as string)) as double)")
+    text = trimmed(F.col(f"`{c}`").cast("string"))
+    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def binary_like_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

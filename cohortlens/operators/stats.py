@@ -86,16 +86,16 @@ def contingency_tables(view: Labelled, columns: list[str] | None = None) -> Data
 def chi_square_from_tables(tables: DataFrame) -> DataFrame:
     """Pearson chi-square per feature from (ordinal, feature, category, n0, n1);
     Yates' correction when dof = 1. Needs 2+ categories and both classes."""
-    w = Window.partitionBy("feature")
-    t = tables.select(
+    totals = tables.groupBy("feature").agg(F.sum("n0").alias("c0"), F.sum("n1").alias("c1"), F.count(F.lit(1)).alias("k"))
+    t = tables.join(totals, "feature").select(
         "ordinal",
         "feature",
         "n0",
         "n1",
-        (F.col("n0") + F.col("n1")).alias("row_total"),
-        F.sum("n0").over(w).alias("c0"),
-        F.sum("n1").over(w).alias("c1"),
-        F.count(F.lit(1)).over(w).alias("k"),
+        (F.col("n0") + F.col("n1")).cast("double").alias("row_total"),
+        "c0",
+        "c1",
+        "k",
     ).withColumn("N", F.col("c0") + F.col("c1"))
     e0 = F.col("row_total") * F.col("c0") / F.col("N")
     e1 = F.col("row_total") * F.col("c1") / F.col("N")

@@ -80,7 +80,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowess_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.lowess(_points(spark, data_dir), BY).select(*BY, "bin", "x", "fitted")
+    return C.lowess(_points(spark, data_dir), BY).select(*BY, "bin", "x", "fitted").orderBy(*BY, "x")
 
 
 def moving_average_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -315,16 +315,16 @@ def model_terms(model: PipelineModel, family: str) -> list[tuple[str, str, float
 
 
 def explain_test_rows(
-    spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, terms: DataFrame, out: str, max_rows: int = 800
+    spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, terms: DataFrame, out: str
 ) -> DataFrame | None:
-    """Attributions of up to ``max_rows`` sampled test rows with the explainer that
+    """Attributions of every test row with the explainer that
     fits the family: linear for logistic, exact tree values for forests and
     boosting, all-coalition kernel values for the SVM. Columns: family, record
     key, feature, attribution."""
     from cohortlens.operators import explain as X
     from cohortlens.operators.sampling import sample_rows
 
-    rows = sample_rows(prep.test, INTAKE_KEY, max_rows, SEED).withColumn("family", F.lit(family))
+    rows = prep.test.withColumn("family", F.lit(family))
     if family == "logistic":
         weights = terms.where(F.col("kind") == "coefficient").select("family", F.col("term").alias("feature"), F.col("value").alias("w"))
         intercepts = terms.where(F.col("kind") == "intercept").select("family", F.col("value").alias("b"))

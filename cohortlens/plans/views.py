@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.roles import Labelled, checked_label, select_target
-from cohortlens.sources.tables import PANEL_ANALYTES, read_table
+from cohortlens.operators.roles import Labelled, checked_label, require_label, select_target
+from cohortlens.sources.tables import PANEL_ANALYTES, read_table, table_path
 
 PANEL_LABEL = "diagnosed_pa"
 PANEL_NUMERIC = ["age"] + PANEL_ANALYTES
@@ -28,6 +28,8 @@ INTAKE_FEATURES = [
 
 def load_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw panels with the declared schema, NaN as null and a checked 0/1/null label."""
+    # the declared schema would add a missing label as nulls, so the file's own is asked first
+    require_label(spark.read.parquet(table_path(data_dir, "panels")), PANEL_LABEL)
     return select_target(read_table(spark, data_dir, "panels"), PANEL_LABEL)
 
 
