@@ -26,4 +26,5 @@ def test_tails_stay_accurate_for_large_samples():
     assert math.exp(log_chi2_upper(1e9, 1e9)) == pytest.approx(0.5, abs=1e-4)
     assert math.exp(log_chi2_upper(3.841458820694124, 1)) == pytest.approx(0.05, rel=1e-12)
     assert math.exp(log_student_t_two_sided(1.959963984540054, 1e9)) == pytest.approx(0.05, rel=1e-6)
-    assert math.exp(log_student_t_two_sided(2.2281388519649385, 10)) == pytest.approx(0.05, rel=1e-11)
+    # two degrees of freedom have a closed form
+    assert math.exp(log_student_t_two_sided(3, 2)) == pytest.approx(1 - 3 / math.sqrt(11), rel=1e-13)
