@@ -176,9 +176,9 @@ class Codec:
             out[row] = data
         return out
 
-    def forget(self) -> bool:
-        """Drop what is remembered once it is too much; tells whether it was."""
-        if len(self.chunks) <= REMEMBERED:
+    def forget(self, most: int = REMEMBERED) -> bool:
+        """Drop what is remembered once it is more than ``most`` chunks; tells whether it was."""
+        if len(self.chunks) <= most:
             return False
         self.chunks.clear()
         self.pieces.clear()
@@ -203,9 +203,9 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     content = vocabulary or read_vocabulary()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(content)
+        own = Codec(content)  # goes with the task, so that later jobs find the worker's memory free
         for batch in _rows(batches):
-            own.forget()
+            own.forget(REMEMBERED // 3)
             cut = [chunks(text or "") for text in batch.column(1).to_pylist()]
             own.learn({c for parts in cut for c in parts})
             ids = [b"".join([own.chunks[c] for c in parts]) for parts in cut]
@@ -219,8 +219,9 @@ def decode_ids(encoded: DataFrame, id_col: str = "id", ids_col: str = "ids", voc
     content = vocabulary or read_vocabulary()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = Codec(content)
         for batch in _rows(batches):
-            data = codec(content).decode(pa.array([ids or [] for ids in batch.column(1).to_pylist()], pa.list_(pa.int32())))
+            data = own.decode(pa.array([ids or [] for ids in batch.column(1).to_pylist()], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["id", "bytes"])
 
     return encoded.select(F.col(id_col).cast("long").alias("id"), F.col(ids_col).alias("ids")).mapInArrow(decode, "id long, bytes binary")
