@@ -27,7 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import table
+from cohortlens.llm.common import row_slices, table
 
 #: How the public byte-level vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -191,20 +191,13 @@ def codec(vocabulary: bytes) -> Codec:
     return Codec(vocabulary)
 
 
-def _rows(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.RecordBatch]:
-    """Batches cut to few rows, so that memory follows the texts of one slice."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, size):
-            yield batch.slice(at, size)
-
-
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: bytes | None = None) -> DataFrame:
     """id, ids: the token ids of every text; null and empty texts have none."""
     content = vocabulary or read_vocabulary()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Codec(content)  # goes with the task, so that later jobs find the worker's memory free
-        for batch in _rows(batches):
+        for batch in row_slices(batches):
             own.forget(REMEMBERED // 3)
             cut = [chunks(text or "") for text in batch.column(1).to_pylist()]
             own.learn({c for parts in cut for c in parts})
@@ -220,7 +213,7 @@ def decode_ids(encoded: DataFrame, id_col: str = "id", ids_col: str = "ids", voc
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Codec(content)
-        for batch in _rows(batches):
+        for batch in row_slices(batches):
             data = own.decode(pa.array([ids or [] for ids in batch.column(1).to_pylist()], pa.list_(pa.int32())))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(data, pa.binary())], ["id", "bytes"])
 
@@ -247,7 +240,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, written, decoded = codec(content), {}, {}
-        for batch in _rows(batches):
+        for batch in row_slices(batches):
             if own.forget() or len(written) > REMEMBERED:
                 written, decoded = {}, {}
             cut = [chunks(text) if text else [] for text in batch.column(1).to_pylist()]

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,3 +77,10 @@ def most_frequent(counts: DataFrame, n_col: str, most: int) -> DataFrame:
             break
         least = row["step"]
     return counts.where(F.lit(False) if least is None else step >= least)
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.RecordBatch]:
+    """Batches cut to few rows, so that a task's memory follows the texts of one slice."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, size):
+            yield batch.slice(at, size)

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import most_frequent, picked, saved, table
+from cohortlens.llm.common import most_frequent, picked, row_slices, saved, table
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.word_hash import hashed_words, mix
 
@@ -60,7 +60,7 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
     """Two kinds of rows: each text's set size, digest and cell counts; n-grams frequent in a batch."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             sets = list(ngram_sets(batch.column(1), n))
             cells = [np.bincount((s >> np.uint64(32)) % np.uint64(CELLS), minlength=CELLS).astype("<i4").tolist() for s in sets]
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
@@ -69,7 +69,7 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
             everything = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]))
             starts = np.flatnonzero(np.concatenate([[True], everything[1:] != everything[:-1]])) if len(everything) else np.empty(0, int)
             counts = np.diff(np.append(starts, len(everything)))
-            often = counts >= 4
+            often = counts >= 3
             grams = pa.array(everything[starts[often]].view(np.int64))
             nothing = lambda kind: pa.nulls(len(grams), kind)
             yield pa.RecordBatch.from_arrays([grams, pa.array(counts[often], pa.int64()), nothing(pa.binary()), nothing(pa.list_(pa.int32()))], names)
@@ -82,7 +82,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray, frequ
     """id, size and the rarest n-grams of each text, as many as two alike sets must share one of."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             kept = []
             for grams in ngram_sets(batch.column(1), n):
                 length = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
@@ -98,7 +98,7 @@ def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray, frequ
 
 def _sets(docs: DataFrame, n: int) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in row_slices(batches):
             sets = [grams.view(np.int64) for grams in ngram_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["id", "grams"])
 
