@@ -103,9 +103,12 @@ def perplexities(docs: DataFrame, model: np.ndarray, columns: list[Column], text
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            grams = [trigrams(t.as_py()) for t in batch.column(0)]
-            bits = [-float(table[g].sum(dtype=np.float64)) / max(1, len(g)) for g in grams]
-            facts = [pa.array([len(g) for g in grams], pa.int64()), pa.array(bits, pa.float64())]
+            sizes, bits = [], []
+            for text in batch.column(0):  # one text's trigrams at a time: they take eight times its size
+                grams = trigrams(text.as_py())
+                sizes.append(len(grams))
+                bits.append(-float(table[grams].sum(dtype=np.float64)) / max(1, len(grams)))
+            facts = [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], *facts], [*batch.schema.names[1:], "n_symbols", "bits"])
 
     rows = docs.select(F.col(text_col).alias("_text"), *columns)
