@@ -197,7 +197,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Codec(content)  # goes with the task, so that later jobs find the worker's memory free
-        for batch in row_slices(batches):
+        for batch in row_slices(batches, 200):
             own.forget(REMEMBERED // 3)
             cut = [chunks(text or "") for text in batch.column(1).to_pylist()]
             own.learn({c for parts in cut for c in parts})
