@@ -47,15 +47,12 @@ FAMILY_GRIDS: dict[str, dict[str, list]] = {
     "svm": {"C": [0.1, 1, 10, 100], "gamma": ["scale", 0.01, 0.1, 1.0]},
 }
 
-# A two-configuration slice of each grid, for quick end-to-end runs. Every fit
-# is a sequence of Spark jobs, so the full grids (100 configurations, 500 fits)
-# take hours on a single machine; the slices keep the search, refit and report
-# steps identical.
-COMPACT_GRIDS: dict[str, dict[str, list]] = {
-    "logistic": {"C": [0.1, 1]},
-    "rf": {"n_estimators": [50], "max_depth": [5, 10]},
-    "xgb": {"n_estimators": [50], "max_depth": [3], "learning_rate": [0.1, 0.3]},
-    "svm": {"C": [1, 10], "gamma": ["scale"]},
+# One configuration per family, for comparing families without a search.
+STATED_PARAMS: dict[str, dict] = {
+    "logistic": {"C": 1},
+    "rf": {"n_estimators": 100, "max_depth": 10},
+    "xgb": {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1},
+    "svm": {"C": 1, "gamma": "scale"},
 }
 
 FAMILY_NAMES = {"logistic": "LOGISTIC", "rf": "RF", "xgb": "XGB", "svm": "SVM"}

@@ -24,6 +24,8 @@ from cohortlens.plans.views import (
     load_panels,
     panel_view,
 )
+from cohortlens.sources import documents as D
+from cohortlens.sources.storage import output_dir
 from cohortlens.sources.tables import PANEL_SCHEMA
 
 
@@ -32,8 +34,17 @@ def _view(spark: SparkSession, data_dir: str):
 
 
 def load_panels_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw panels with the declared schema, NaN turned into null and the label checked."""
-    return load_panels(spark, data_dir)
+    """Raw panels with the declared schema, NaN turned into null and the label checked,
+    written as Parquet to a new folder under the shared folder and read from there."""
+    cleaned = load_panels(spark, data_dir)
+    return spark.read.schema(cleaned.schema).parquet(D.write_parquet(cleaned, output_dir(spark, "load_panels")))
+
+
+def _with_csv(spark: SparkSession, summary: DataFrame, job: str) -> DataFrame:
+    """A table of one row per feature, also written as CSV with a header under the shared folder."""
+    rows = spark.createDataFrame(summary.collect(), summary.schema)
+    D.write_csv(rows, output_dir(spark, job))
+    return rows
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +97,12 @@ def panel_table_one(view) -> DataFrame:
 
 
 def table_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel_table_one(_view(spark, data_dir))
+    return _with_csv(spark, panel_table_one(_view(spark, data_dir)), "table_one")
 
 
 def preview_table_one(spark: SparkSession, data_dir: str, n: int = 12) -> DataFrame:
     """First ``n`` rows of table one, as the report shows them."""
-    t = table_one(spark, data_dir)
+    t = panel_table_one(_view(spark, data_dir))
     return t.where(F.col("ordinal") <= n).select(
         "ordinal", "feature", "type", "missing_pct", "overall_mean", "overall_sd",
         "class0_mean", "class0_sd", "class1_mean", "class1_sd",
@@ -131,7 +142,7 @@ def chi_square_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.group_tests(_view(spark, data_dir))
+    return _with_csv(spark, stats.group_tests(_view(spark, data_dir)), "group_tests")
 
 
 def site_group_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,8 +214,6 @@ def profile_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     as JSON, table one and the group tests as CSV with headers, and the
     histogram, correlation and 2-D projection tables as Parquet.
     """
-    from cohortlens.sources import documents as D
-
     view = _view(spark, data_dir)
     record = profile.profile_summary(view)
     D.write_profile(record, out_dir)
@@ -219,8 +228,6 @@ def profile_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 
 def profile_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """profile_dataset with its outputs in a fresh folder under the shared folder."""
-    from cohortlens.sources.storage import output_dir
-
     return profile_dataset(spark, data_dir, output_dir(spark, "profile_panels"))
 
 

@@ -58,7 +58,7 @@ def _with_label(df: DataFrame) -> DataFrame:
 
 # Rows per partition of the prepared training frames. Every optimizer step is a
 # Spark job over them, so partitions are sized to the data rather than to the
-# shuffle setting: small tables fit in one task, large ones spread out.
+# shuffle setting.
 ROWS_PER_PARTITION = 200_000
 
 
@@ -66,10 +66,10 @@ def partitions_for(rows: int) -> int:
     return max(1, -(-rows // ROWS_PER_PARTITION))
 
 
-def right_sized(df: DataFrame, rows: int) -> DataFrame:
-    """Coalesce to about one partition per ROWS_PER_PARTITION rows (never more than now)."""
-    target = partitions_for(rows)
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+def fixed_layout(df: DataFrame, rows: int) -> DataFrame:
+    """Rows placed by key and sorted within partitions. Forests and boosting draw rows by
+    position, so a layout that follows from the data alone makes every refit equal."""
+    return df.repartition(partitions_for(rows), *KEY_COLS).sortWithinPartitions(*KEY_COLS)
 
 
 def prepare(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SEED) -> Prepared:
@@ -91,9 +91,9 @@ def prepare(spark: SparkSession, data_dir: str, n_folds: int = 5, seed: int = SE
     n_train = train.count()
     n_test = test.count()
     prepared = Prepared(
-        right_sized(train, n_train).persist(),
-        right_sized(test, n_test).persist(),
-        right_sized(folds, n_train).persist(),
+        fixed_layout(train, n_train).persist(),
+        fixed_layout(test, n_test).persist(),
+        fixed_layout(folds, n_train).persist(),
         medians,
         decision,
         partitions_for(n_train),
@@ -235,27 +235,24 @@ def grid_search(spark: SparkSession, data_dir: str, family: str = "logistic", gr
 # ----------------------------------------------------------------- benchmark, trainer
 
 
+def score_and_save(spark: SparkSession, prep: Prepared, family: str, model: PipelineModel, out: str | None) -> dict:
+    """Test metrics of a fitted model; the model and its test scores are written under ``out`` when given."""
+    scored = score_test(model, prep)
+    if out:
+        model.write().save(os.path.join(out, "models", family))
+        scored.write.parquet(os.path.join(out, "test_scores", family))
+        scored = spark.read.parquet(os.path.join(out, "test_scores", family))
+    return {"model": MD.FAMILY_NAMES[family], **test_metrics(scored)}
+
+
 def run_family(spark: SparkSession, prep: Prepared, family: str, grid: dict | None, out: str | None, parallelism: int = 4) -> dict:
     """Search, pick, refit, score and (optionally) write one family's outputs."""
-    log = search(spark, prep, family, grid, parallelism=parallelism)
-    cv = summarize_search(log, family)
+    cv = summarize_search(search(spark, prep, family, grid, parallelism=parallelism), family)
     best = TU.best_configurations(cv, ["family"]).first()
-    params = json.loads(best["params"])
-    model = fit(prep, family, params)
-    scored = score_test(model, prep)
+    found = score_and_save(spark, prep, family, fit(prep, family, json.loads(best["params"])), out)
     if out:
-        model.write().overwrite().save(os.path.join(out, "models", family))
-        scored.write.mode("overwrite").parquet(os.path.join(out, "test_scores", family))
-        scored = spark.read.parquet(os.path.join(out, "test_scores", family))
-        cv.write.mode("overwrite").option("header", True).csv(os.path.join(out, "cv_results", family))
-    metrics = test_metrics(scored)
-    return {
-        "model": MD.FAMILY_NAMES[family],
-        **metrics,
-        "best_cv_logloss": best["best_cv_loss"],
-        "best_params": best["params"],
-        "cv": cv,
-    }
+        cv.write.option("header", True).option("escape", '"').csv(os.path.join(out, "cv_results", family))
+    return {**found, "best_cv_logloss": best["best_cv_loss"], "best_params": best["params"]}
 
 
 COMPARISON_SCHEMA = (
@@ -297,9 +294,19 @@ def benchmark_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark(spark, data_dir, out=output_dir(spark, "benchmark_classifiers"))
 
 
-def quick_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same benchmark over two configurations per family (``COMPACT_GRIDS``)."""
-    return benchmark(spark, data_dir, out=output_dir(spark, "benchmark_classifiers"), grids=MD.COMPACT_GRIDS)
+def compare_families(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The four families fitted once each with ``STATED_PARAMS`` and ranked by held-out
+    log-loss. No search is made, so best_cv_logloss is null and best_params holds the
+    stated configuration. Models and test scores are written under ``out``, by default
+    a new folder under the shared folder."""
+    out = out or output_dir(spark, "compare_families")
+    prep = prepare(spark, data_dir)
+    rows = []
+    for family, params in MD.STATED_PARAMS.items():
+        found = score_and_save(spark, prep, family, fit(prep, family, params), out)
+        rows.append((*found.values(), None, MD.params_json(params)))
+    prep.release()
+    return spark.createDataFrame(rows, COMPARISON_SCHEMA).orderBy(F.col("log_loss").asc_nulls_last(), "model")
 
 
 def model_terms(model: PipelineModel, family: str) -> list[tuple[str, str, float]]:

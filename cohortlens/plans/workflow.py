@@ -9,6 +9,7 @@ folder; the returned frame lists what was written.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cohortlens.operators import compare as R
 from cohortlens.operators.prepare import METRIC_COLUMNS, normalize_metrics
 from cohortlens.plans import panels, training
 from cohortlens.sources import documents as D
-from cohortlens.sources.storage import output_dir
+from cohortlens.sources.storage import is_folder, output_dir
 from cohortlens.sources.tables import read_table
 
 PREVIEW_ROWS = 12
@@ -34,7 +35,7 @@ def write_report(spark: SparkSession, uploads: DataFrame, out_dir: str, profile_
     if profile_dir:
         for table, order in (("table_one", "ordinal"), ("group_tests", "position")):
             src = os.path.join(profile_dir, table)
-            if os.path.exists(src):
+            if is_folder(spark, src):
                 preview = spark.read.option("header", True).option("inferSchema", True).csv(src)
                 preview = preview.orderBy(F.col(order).cast("int")).limit(PREVIEW_ROWS)
                 D.write_csv(preview, os.path.join(out_dir, f"preview_{table}"))
@@ -65,15 +66,15 @@ def run_all(
     spark: SparkSession,
     data_dir: str,
     out_dir: str,
-    grids: dict | None = None,
+    compare: Callable[[SparkSession, str, str], DataFrame] = training.benchmark,
 ) -> DataFrame:
-    """Profile, benchmark and report, in that order, under ``out_dir``."""
+    """Profile, compare the classifier families and report, in that order, under ``out_dir``."""
     written = []
     profile_dir = os.path.join(out_dir, "profile")
     record = panels.profile_dataset(spark, data_dir, profile_dir)
     written.append(("profile", profile_dir, record.count()))
     bench_dir = os.path.join(out_dir, "benchmark")
-    comparison = training.benchmark(spark, data_dir, out=bench_dir, grids=grids)
+    comparison = compare(spark, data_dir, bench_dir)
     comparison_path = D.write_csv(comparison, os.path.join(bench_dir, "model_comparison"))
     written.append(("benchmark", comparison_path, comparison.count()))
     report_dir = os.path.join(out_dir, "report")
@@ -84,8 +85,6 @@ def run_all(
 
 
 def full_diagnosis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole workflow with two configurations per family, under the shared folder."""
-    from cohortlens.operators.models import COMPACT_GRIDS
-
-    return run_all(spark, data_dir, output_dir(spark, "full_diagnosis_run"), grids=COMPACT_GRIDS)
+    """The whole workflow under the shared folder, each family at its stated configuration."""
+    return run_all(spark, data_dir, output_dir(spark, "full_diagnosis_run"), training.compare_families)
 

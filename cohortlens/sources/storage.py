@@ -33,3 +33,10 @@ def output_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
 def stable_dir(spark: SparkSession, job: str, *parts: str) -> str:
     """A folder whose name depends only on its parts, so reruns find earlier output."""
     return os.path.join(shared_dir(spark), "cohortlens", job, *parts)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder, on whichever file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()

@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortlens.functions.numeric import log_loss_term, pct
-from cohortlens.sources.storage import stable_dir
-from cohortlens.sources.tables import PANEL_SCHEMA, PREDICTION_SCHEMA
+from cohortlens.sources.storage import is_folder, stable_dir
+from cohortlens.sources.tables import PANEL_SCHEMA, PREDICTION_SCHEMA, table_path
 
 
-def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str, files_per_batch: int = 1) -> DataFrame:
-    """Rows of the Parquet files in ``folder`` whose names match ``pattern``, as a stream."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+    """A table as a stream of its Parquet files: those in the folder ``<name>.parquet``, or,
+    without such a folder, those beside each other in ``data_dir`` whose names begin with ``name``."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    folder = table_path(data_dir, name)
+    if is_folder(spark, folder):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(data_dir)
 
 
 def _overwrite_sink(path: str):
@@ -68,7 +68,7 @@ def stream_class_balance(spark: SparkSession, data_dir: str, state_dir: str | No
     """Class counts and shares of the panel feed, maintained as files arrive."""
     state = state_dir or stable_dir(spark, "stream_class_balance", _tag(data_dir))
     sink = os.path.join(state, "result")
-    rows = file_stream(spark, data_dir, PANEL_SCHEMA, "panels*.parquet").select(F.col("diagnosed_pa").cast("int"))
+    rows = table_stream(spark, data_dir, "panels", PANEL_SCHEMA).select(F.col("diagnosed_pa").cast("int"))
     run_to_end(class_balance_stream(rows, "diagnosed_pa"), state, sink)
     return class_balance_result(spark.read.parquet(sink), "diagnosed_pa")
 
@@ -109,7 +109,7 @@ def stream_model_scorecard(spark: SparkSession, data_dir: str, state_dir: str |
     """Per-run, per-family test metrics maintained while predictions arrive."""
     state = state_dir or stable_dir(spark, "stream_model_scorecard", _tag(data_dir))
     sink = os.path.join(state, "result")
-    preds = file_stream(spark, data_dir, PREDICTION_SCHEMA, "predictions*.parquet")
+    preds = table_stream(spark, data_dir, "predictions", PREDICTION_SCHEMA)
     run_to_end(scorecard_stream(preds), state, sink)
     return scorecard_result(spark.read.parquet(sink))
 
