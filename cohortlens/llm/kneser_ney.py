@@ -117,13 +117,14 @@ def perplexities(docs: DataFrame, model: np.ndarray, columns: list[Column], text
 
 
 def classify(
-    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", spread: float = 3.0
+    docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", quantile: float = 0.99
 ) -> DataFrame:
     """id, lang, n_symbols, bits, threshold, kept of every row; ``trusted`` has the ``id`` of texts to learn from.
 
-    A text is kept while its bits per symbol are at most the median of its language's
-    trusted texts plus ``spread`` times the distance to their 99th percentile. Bits of
-    short texts are drawn towards the median, as few symbols say little. Languages
+    A text is kept while its bits per symbol are at most the ``quantile`` of its
+    language's trusted texts, read one standard error higher as few texts place it
+    loosely. Bits of short texts are drawn towards their median, as few
+    symbols say little. Languages
     without trusted texts, null included, use all trusted texts; without any trusted
     text everything is kept. Null and empty texts have 0 bits and are kept.
     """
@@ -132,11 +133,15 @@ def classify(
     model = train(picked(rows, trusted))
     scores = saved(perplexities(rows, model, [F.col("id"), F.col("lang")]), "perplexities")
     known = scores.join(trusted, "id", "left_semi").where("n_symbols > 0")
-    cuts = F.percentile_approx("bits", [0.5, 0.99], 10_000)
+    ranks = [0.5, *np.linspace(quantile, 1, 101).tolist()]
+    error = F.sqrt(F.lit(quantile * (1 - quantile)) / F.count("bits"))
+    at = F.least(F.lit(101), F.ceil(error / (1 - quantile) * 100) + 1).cast("int")
+    found = F.percentile_approx("bits", ranks, 10_000)
+    cuts = F.when(F.count("bits") > 0, F.array(found[0], F.get(found, at)))
     by_lang = known.groupBy("lang").agg(cuts.alias("own"))
     overall = known.agg(cuts.alias("all")).first()["all"] or [0.0, float("inf")]
     own = F.coalesce("own", F.array(*[F.lit(float(x)) for x in overall]))
-    threshold = own[0] + F.lit(spread) * (own[1] - own[0])
+    threshold = own[1]
     settled = own[0] + (F.col("bits") - own[0]) * F.col("n_symbols") / (F.col("n_symbols") + 60)
     joined = scores.join(by_lang.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
     return joined.select("id", "lang", "n_symbols", "bits", threshold.alias("threshold"), (settled <= threshold).alias("kept"))
