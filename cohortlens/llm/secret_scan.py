@@ -11,8 +11,8 @@ text:
   identifier: a login or an access key id;
 * ``endpoint`` (a service address) needs both an identifier and a secret.
 
-Parts are joined on their intervals by a range frame over each text's sorted parts,
-so the work follows the number of parts and no pairs are written out.
+Parts are joined on their intervals by running ends and starts over each text's sorted
+parts, so the work follows the number of parts and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -86,10 +86,22 @@ def credential_parts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def link_credentials(parts: DataFrame, reach: int = 300) -> DataFrame:
-    """The certain parts, and the weak ones whose complements start within ``reach``."""
-    near = Window.partitionBy("id", "version").orderBy("start").rangeBetween(-reach, reach)
-    identifier = F.max(F.col("kind").isin("access", "login")).over(near)
-    secret = F.max(F.col("kind").isin("assign", "hex", "key")).over(near)
+    """The certain parts, and the weak ones with their complements at most ``reach`` away.
+
+    The distance runs from the end of the earlier part to the start of the later one,
+    so a long secret doesn't hide what follows it. Parts that overlap are 0 apart.
+    """
+    text, place = Window.partitionBy("id", "version"), ["start", "end", "kind"]
+    earlier = text.orderBy(*place).rowsBetween(Window.unboundedPreceding, -1)
+    later = text.orderBy(*[F.desc(c) for c in place]).rowsBetween(Window.unboundedPreceding, -1)
+
+    def beside(*kinds: str) -> Column:
+        own = F.col("kind").isin(*kinds)
+        last_end = F.max(F.when(own, F.col("end"))).over(earlier)
+        next_start = F.min(F.when(own, F.col("start"))).over(later)
+        return F.coalesce(F.col("start") - last_end <= reach, F.lit(False)) | F.coalesce(next_start - F.col("end") <= reach, F.lit(False))
+
+    identifier, secret = beside("access", "login"), beside("assign", "hex", "key")
     complete = (
         F.when(F.col("kind") == "login", secret)
         .when(F.col("kind") == "key", identifier)
