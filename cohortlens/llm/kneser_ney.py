@@ -1,15 +1,14 @@
-"""Quality classifier: interpolated modified Kneser-Ney over character trigrams.
-
-The model learns from trusted texts. Each task counts the trigrams of its own texts;
-the counts are summed in shards by their two-symbol context and joined there with
-the continuation counts of the lower orders. Texts are then scored by perplexity and
-rejected above a threshold taken from the quantiles of trusted texts in the same
-language.
-
-Symbols come from an alphabet of 128, so the finished model has at most 128^3
-probabilities (8 MB) whatever the corpus size. It is sent to every task and texts are
-scored where they lie; joining each text's trigrams to the counts over the network
-would move several times the corpus.
+"""Quality classifier: interpolated modified Kneser-Ney over character trigrams and word pairs.
+
+The model learns from trusted texts and has two parts. Spelling: each task counts the
+character trigrams of its own texts; the counts are summed in shards by their
+two-symbol context and joined there with the continuation counts of the lower orders.
+Its alphabet has 128 symbols, so the finished table (8 MB) is sent to every task.
+
+Context: words, and single characters of scripts without blanks, are counted in pairs
+under 64-bit hashes, so no two share a count by their alphabet. These tables grow with
+the trusted texts; each text's distinct pairs are joined to them in shards. Texts are
+rejected above a threshold taken from trusted texts in the same language.
 """
 
 from __future__ import annotations
@@ -21,16 +20,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.llm.common import picked, saved, table
+from cohortlens.llm.common import picked, row_slices, saved, table
+from cohortlens.llm.word_hash import mix
 
 #: Printable ASCII has its own symbols, other characters share the remaining ones.
 ALPHABET = 128
 START = 1
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+
+
+def code_points(text: str | None) -> np.ndarray:
+    return np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
+
+
+def stands_alone(points: np.ndarray) -> np.ndarray:
+    """Characters that count as words: scripts written without blanks (Han, kana, Thai and others), and Hangul."""
+    return (points >= 0x2E80) | ((points >= 0x0E00) & (points < 0x1200)) | ((points >= 0x1780) & (points < 0x1800))
 
 
 def symbols(text: str | None) -> np.ndarray:
     """Symbol codes of a text, led by two start symbols; control characters are blanks."""
-    points = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
+    points = code_points(text)
     codes = np.where(points >= 127, 2 + points % 30, np.maximum(points, 32))
     return np.concatenate([[START, START], codes]).astype(np.int64)
 
@@ -97,54 +107,153 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
 
 def perplexities(docs: DataFrame, model: np.ndarray, columns: list[Column], text_col: str = "text") -> DataFrame:
-    """The given columns (id first) with n_symbols and bits, the mean bits per symbol; perplexity is 2^bits."""
+    """The given columns (id first) with n_symbols, bits and spelling; perplexity is 2^bits.
+
+    ``bits`` is the mean per symbol; ``spelling`` leaves out characters that are words of their own.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = sent.value
         for batch in batches:
-            sizes, bits = [], []
+            sizes, bits, spelling = [], [], []
             for text in batch.column(0):  # one text's trigrams at a time: they take eight times its size
                 grams = trigrams(text.as_py())
                 sizes.append(len(grams))
-                bits.append(-float(table[grams].sum(dtype=np.float64)) / max(1, len(grams)))
-            facts = [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *facts], [*batch.schema.names[1:], "n_symbols", "bits"])
+                own = table[grams]
+                bits.append(-float(own.sum(dtype=np.float64)) / max(1, len(grams)))
+                own = own[~stands_alone(code_points(text.as_py()))]
+                spelling.append(-float(own.sum(dtype=np.float64)) / max(1, len(own)))
+            facts = [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64()), pa.array(spelling, pa.float64())]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *facts], [*batch.schema.names[1:], "n_symbols", "bits", "spelling"])
 
     rows = docs.select(F.col(text_col).alias("_text"), *columns)
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(score, f"{fields}, n_symbols long, bits double")
+    return rows.mapInArrow(score, f"{fields}, n_symbols long, bits double, spelling double")
+
+
+def hashed_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word and of the one before it, 0 before the first; case and punctuation count."""
+    points = code_points(text).astype(np.uint64)
+    points = points[np.argmax(points > 32) :] if (points > 32).any() else points[:0]
+    if not len(points):
+        return np.empty(0, np.uint64), np.empty(0, np.uint64)
+    inside = points > 32
+    alone = stands_alone(points)
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1] | alone[1:] | alone[:-1]
+    starts = np.flatnonzero(begins)
+    place = np.arange(1, len(points) + 1) - np.repeat(starts, np.diff(np.append(starts, len(points))))
+    marks = mix(points * GOLDEN) * (mix(place.astype(np.uint64) * GOLDEN) | np.uint64(1))
+    words = mix(np.add.reduceat(np.where(inside, marks, np.uint64(0)), starts))
+    return np.concatenate([[np.uint64(0)], words[:-1]]), words
+
+
+def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return mix(mix(a * GOLDEN + np.uint64(1)) + b)
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """key, a, b, n: how often word b follows word a."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            a, b = (np.concatenate(x) for x in zip(*[hashed_pairs(text.as_py()) for text in batch.column(0)]))
+            keys, at, n = np.unique(_pair_keys(a, b), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, a[at], b[at], n)], ["key", "a", "b", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "key long, a long, b long, n long")
+    return counted.groupBy("key", "a", "b").agg(F.sum("n").alias("n"))
+
+
+def _keys_of_texts(rows: DataFrame) -> DataFrame:
+    """version, key, m: how often each word pair, and each word before another, occurs in a text."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches, 200):
+            found = []
+            for text in batch.column(1):
+                a, b = hashed_pairs(text.as_py())
+                found.append(np.unique(np.concatenate([a, _pair_keys(a, b)]), return_counts=True))
+            version = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(k) for k, _ in found])))
+            keys, m = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([version, pa.array(keys.view(np.int64)), pa.array(m.astype(np.int32))], ["version", "key", "m"])
+
+    return rows.select("version", "text").mapInArrow(count, "version long, key long, m int")
+
+
+def word_context(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """version, any, held: the bits that the word before saves over all rows of a text, negative where it misleads.
+
+    For each word this is log2 of its Kneser-Ney probability after the word before over
+    its probability after any word. ``held`` counts pairs and words that the text alone
+    could have contributed as unseen: so a text the model has learnt from is judged like
+    others. The tables grow with the trusted texts and are joined in shards.
+    """
+    pairs = saved(count_pairs(picked(rows, trusted)), "word-pairs")
+    usual = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("before"))
+    shares = _discounted(pairs.select("key", "a", "b", "n"), ["a"]).join(pairs.select("key", "n"), "key").join(usual, "b")
+    gain = F.log2(1 + F.col("share") / F.col("rest") * max(1, pairs.count()) / F.col("before"))
+    weights = shares.groupBy("a").agg(F.sum("n").alias("n"), F.log2(F.first("rest")).alias("bits"))
+    known = saved(shares.select("key", "n", gain.alias("bits")).union(weights), "word-contexts")
+    bits = F.col("m") * F.col("bits")
+    held = F.sum(F.when(F.col("n") > F.col("m"), bits).otherwise(0.0))
+    return _keys_of_texts(rows).join(known, "key").groupBy("version").agg(F.sum(bits).alias("any"), held.alias("held"))
 
 
 def classify(
     docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", quantile: float = 0.99
 ) -> DataFrame:
-    """id, lang, n_symbols, bits, threshold, kept of every row; ``trusted`` has the ``id`` of texts to learn from.
-
-    A text is kept while its bits per symbol are at most the ``quantile`` of its
-    language's trusted texts, read one standard error higher as few texts place it
-    loosely. Bits of short texts are drawn towards their median, as few
-    symbols say little. Languages
-    without trusted texts, null included, use all trusted texts; without any trusted
-    text everything is kept. Null and empty texts have 0 bits and are kept.
+    """id, lang, n_symbols, bits, threshold, spelling, spelling_threshold, kept of every row.
+
+    ``trusted`` has the ``id`` of texts to learn from. ``spelling`` is the mean bits per
+    symbol by the symbols before, without characters that are words of their own;
+    ``bits`` has all symbols and takes the word before into account as well. A
+    text is kept while both are at most the ``quantile`` of its language's trusted texts,
+    read one standard error higher as few texts place it loosely; so familiar words don't
+    excuse odd spelling, nor the reverse. Bits of short texts are drawn towards the
+    median, as few symbols say little. Languages without trusted texts, null included,
+    use all trusted texts; without any trusted text everything is kept. Null and empty
+    texts have 0 bits and are kept.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     trusted = saved(trusted.select(F.col("id").cast("long")).distinct(), "trusted-ids")
     model = train(picked(rows, trusted))
-    scores = saved(perplexities(rows, model, [F.col("id"), F.col("lang")]), "perplexities")
+    rows = rows.withColumn("version", F.xxhash64("id", "text"))
+    spelt = saved(perplexities(rows, model, [F.col("id"), F.col("lang"), F.col("version")]), "spelling")
+    copies = spelt.groupBy("version").agg(F.count(F.lit(1)).alias("copies"))
+    context = word_context(rows, trusted).join(copies, "version")
+    learnt = trusted.select("id", F.lit(True).alias("learnt"))
+    saving = F.coalesce(F.when(F.col("learnt"), F.col("held")).otherwise(F.col("any")) / F.col("copies"), F.lit(0.0))
+    bits = F.col("bits") - saving / F.greatest("n_symbols", F.lit(1))
+    scores = spelt.join(context, "version", "left").join(learnt, "id", "left")
+    scores = scores.select("id", "lang", "n_symbols", bits.alias("bits"), "spelling")
+    scores = saved(scores, "perplexities")
     known = scores.join(trusted, "id", "left_semi").where("n_symbols > 0")
     ranks = [0.5, *np.linspace(quantile, 1, 101).tolist()]
     error = F.sqrt(F.lit(quantile * (1 - quantile)) / F.count("bits"))
     at = F.least(F.lit(101), F.ceil(error / (1 - quantile) * 100) + 1).cast("int")
-    found = F.percentile_approx("bits", ranks, 10_000)
-    cuts = F.when(F.count("bits") > 0, F.array(found[0], F.get(found, at)))
-    by_lang = known.groupBy("lang").agg(cuts.alias("own"))
-    overall = known.agg(cuts.alias("all")).first()["all"] or [0.0, float("inf")]
-    own = F.coalesce("own", F.array(*[F.lit(float(x)) for x in overall]))
-    threshold = own[1]
-    settled = own[0] + (F.col("bits") - own[0]) * F.col("n_symbols") / (F.col("n_symbols") + 60)
-    joined = scores.join(by_lang.withColumnRenamed("lang", "of"), F.col("lang").eqNullSafe(F.col("of")), "left")
-    return joined.select("id", "lang", "n_symbols", "bits", threshold.alias("threshold"), (settled <= threshold).alias("kept"))
+
+    def cuts(column: str) -> Column:
+        found = F.percentile_approx(column, ranks, 10_000)
+        return F.when(F.count("bits") > 0, F.array(found[0], F.get(found, at))).alias(f"{column}_cuts")
+
+    both = [cuts("bits"), cuts("spelling")]
+    by_lang = known.groupBy(F.col("lang").alias("of")).agg(*both)
+    overall = known.agg(*both).first()
+    joined = scores.join(by_lang, F.col("lang").eqNullSafe(F.col("of")), "left")
+
+    def judged(column: str) -> tuple[Column, Column]:
+        """The threshold of a column, and whether a text is within it."""
+        own = F.coalesce(f"{column}_cuts", F.array(*[F.lit(float(x)) for x in overall[f"{column}_cuts"] or [0.0, float("inf")]]))
+        settled = own[0] + (F.col(column) - own[0]) * F.col("n_symbols") / (F.col("n_symbols") + 60)
+        return own[1], (settled <= own[1]) | (F.col("n_symbols") == 0)
+
+    (threshold, usual), (spelling_threshold, spelt_well) = judged("bits"), judged("spelling")
+    return joined.select(
+        "id", "lang", "n_symbols", "bits", threshold.alias("threshold"), "spelling", spelling_threshold.alias("spelling_threshold"),
+        (usual & spelt_well).alias("kept"),
+    )
 
 
 def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,4 +265,5 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document against its language's threshold, and whether it is kept."""
     found = classify(table(spark, data_dir, "documents"), trusted_ids(spark, data_dir))
-    return found.select(F.col("id").alias("doc_id"), "lang", "n_symbols", F.pow(F.lit(2.0), "bits").alias("perplexity"), F.pow(F.lit(2.0), "threshold").alias("threshold"), "kept")
+    as_perplexity = {"bits": "perplexity", "threshold": "threshold", "spelling": "spelling_perplexity", "spelling_threshold": "spelling_threshold"}
+    return found.select(F.col("id").alias("doc_id"), "lang", "n_symbols", *[F.pow(F.lit(2.0), c).alias(n) for c, n in as_perplexity.items()], "kept")
