@@ -8,8 +8,10 @@ the full sets.
 
 Large groups of near copies are not expanded into pairs. Each shared n-gram first
 proposes links to its most central holder only; once those links have formed
-components, the remaining pairs are joined only across components. No link between
-different components can be missed, and the work inside a group stays linear.
+components, the remaining pairs are joined only across components. Where crowds of texts
+still meet there, their n-grams are counted in full, so that each text's own ones come
+first and the positional filter drops the pair. No link between different components can
+be missed, and the work inside a group stays linear.
 """
 
 from __future__ import annotations
@@ -27,8 +29,14 @@ from cohortlens.llm.common import most_frequent, picked, row_slices, saved, tabl
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.word_hash import hashed_words, mix
 
-#: So many of the most frequent n-grams are ordered by frequency; the others by hash.
+#: So many of the most frequent n-grams are ordered by frequency.
 FREQUENT = 1 << 18
+#: Bits of the hash by which n-grams of several texts are known.
+SHARED_BITS = 27
+#: So many times the n-grams that prefixes need are counted.
+WIDER = 2.5
+#: An n-gram held by more texts of different components makes a crowd.
+CROWD = 16
 #: Cells into which the suffix filter divides each set.
 CELLS = 48
 
@@ -57,7 +65,7 @@ def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _summaries(docs: DataFrame, n: int) -> DataFrame:
-    """Two kinds of rows: each text's set size, digest and cell counts; n-grams frequent in a batch."""
+    """id, size, digest and cells (counts of each set's n-grams by hash) of every text."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
@@ -66,31 +74,61 @@ def _summaries(docs: DataFrame, n: int) -> DataFrame:
             digests = [xxhash.xxh3_128_digest(s.tobytes()) for s in sets]
             size = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), size, pa.array(digests, pa.binary()), pa.array(cells, pa.list_(pa.int32()))], names)
-            everything = np.sort(np.concatenate([np.empty(0, np.uint64), *sets]))
-            starts = np.flatnonzero(np.concatenate([[True], everything[1:] != everything[:-1]])) if len(everything) else np.empty(0, int)
-            counts = np.diff(np.append(starts, len(everything)))
-            often = counts >= 3
-            grams = pa.array(everything[starts[often]].view(np.int64))
-            nothing = lambda kind: pa.nulls(len(grams), kind)
-            yield pa.RecordBatch.from_arrays([grams, pa.array(counts[often], pa.int64()), nothing(pa.binary()), nothing(pa.list_(pa.int32()))], names)
 
     names = ["id", "size", "digest", "cells"]
     return docs.mapInArrow(summarise, "id long, size long, digest binary, cells array<int>")
 
 
-def _prefixes(docs: DataFrame, n: int, percent: int, frequent: np.ndarray, frequency: np.ndarray) -> DataFrame:
-    """id, size and the rarest n-grams of each text, as many as two alike sets must share one of."""
+def _frequencies(docs: DataFrame, n: int, share: float = 1) -> DataFrame:
+    """gram, n: how many texts hold each n-gram that several hold, for the given share with the lowest hashes."""
+    highest = np.uint64(min(1, share) * (2**64 - 2049))
+
+    def low(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in row_slices(batches):
+            found = [grams[: np.searchsorted(grams, highest, "right")] for grams in ngram_sets(batch.column(1), n)]
+            grams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *found]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
+
+    return docs.mapInArrow(low, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
+
+
+class _Order:
+    """Ranks of n-grams, rare ones first: those of one text, those of several, then the most frequent by count.
+
+    Takes some 20 MB whatever the number of texts. An n-gram that agrees with a shared one in
+    SHARED_BITS bits of its hash counts as shared too; that changes the order, never a link.
+    """
+
+    def __init__(self, counts: DataFrame):
+        top = most_frequent(counts.where("n > 2"), "n", FREQUENT).toPandas()
+        grams = top["gram"].to_numpy("i8").view(np.uint64)
+        order = np.argsort(grams)
+        self.frequent, self.counts = grams[order], top["n"].to_numpy("i8")[order]
+        place = F.col("gram").bitwiseAND(F.lit((1 << SHARED_BITS) - 1))
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+        marks = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(mark).alias("marks")).toPandas()
+        self.shared = np.zeros(1 << (SHARED_BITS - 6), np.int64)
+        self.shared[marks["at"].to_numpy("i8")] = marks["marks"].to_numpy("i8")
+
+    def ranks(self, grams: np.ndarray) -> np.ndarray:
+        place = grams & np.uint64((1 << SHARED_BITS) - 1)
+        found = self.shared.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, grams), len(self.frequent) - 1)
+            return np.where(self.frequent[at] == grams, self.counts[at], found.astype(np.int64))
+        return found
+
+
+def _prefixes(docs: DataFrame, n: int, percent: int, order: _Order) -> DataFrame:
+    """id and the rarest n-grams of each text, as many as two alike sets must share one of."""
+    sent = docs.sparkSession.sparkContext.broadcast(order)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
             kept = []
             for grams in ngram_sets(batch.column(1), n):
                 length = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
-                if len(frequent) and len(grams):
-                    at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
-                    often = np.where(frequent[at] == grams, frequency[at], 0)
-                    grams = grams[np.argsort(often, kind="stable")]
-                kept.append(grams[:length].view(np.int64))
+                kept.append(grams[np.argsort(sent.value.ranks(grams), kind="stable")[:length]].view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(kept, pa.list_(pa.int64()))], ["id", "prefix"])
 
     return docs.mapInArrow(cut, "id long, prefix array<long>")
@@ -126,6 +164,27 @@ def _verified(pairs: DataFrame, docs: DataFrame, facts: DataFrame, n: int, perce
     return saved(joined.where(common * (100 + percent) >= both * percent).select("a", "b"), "ngram-links")
 
 
+def _postings(docs: DataFrame, facts: DataFrame, n: int, percent: int, order: _Order) -> DataFrame:
+    """gram, id, size, at: the prefixes of the texts in ``facts``, and the place of each n-gram in its set."""
+    held = _prefixes(docs, n, percent, order).join(facts.select("id", "size"), "id").dropDuplicates(["id"])
+    return held.select("id", "size", F.posexplode("prefix").alias("at", "gram")).select("gram", "id", "size", "at")
+
+
+def _across(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """Postings of n-grams that texts of different components hold, with the component."""
+    placed = postings.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last").select("gram")
+    return placed.join(mixed, "gram")
+
+
+def _joined(postings: DataFrame, percent: int) -> DataFrame:
+    """a, b: texts of different components that share an n-gram and may link."""
+    x, y = postings.alias("x"), postings.alias("y")
+    across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
+    across = across & _may_link(percent, F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"))
+    return x.join(y, across).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5, percent: int = 80) -> DataFrame:
     """id, n_shingles, component_id: the smallest id reachable over links, for every id.
 
@@ -133,18 +192,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     and are compared once; rows that repeat an id with the same text count once.
     """
     texts = _texts(docs, id_col, text_col)
-    summary = saved(_summaries(texts, n), "ngram-summaries")
-    rows = summary.where("digest is not null")
-    often = saved(summary.where("digest is null").groupBy("id").agg(F.sum("size").alias("n")), "ngram-counts")
-    top = most_frequent(often, "n", FREQUENT).toPandas()
-    frequent = top["id"].to_numpy("i8").view(np.uint64)
-    order = np.argsort(frequent)
-    frequent, frequency = frequent[order], top["n"].to_numpy("i8")[order]
-
+    rows = saved(_summaries(texts, n), "ngram-summaries")
     facts = rows.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("cells").alias("cells"))
     facts = saved(facts, "ngram-classes")
-    held = _prefixes(texts, n, percent, frequent, frequency).join(facts.select("id", "size"), "id").dropDuplicates(["id"])
-    postings = held.select("id", "size", F.posexplode("prefix").alias("at", "gram"))
+    # prefixes take n-grams by hash where their frequency is unknown, so the lower hashes are worth counting
+    order = _Order(saved(_frequencies(texts, n, WIDER * (100 - percent) / 100), "ngram-counts"))
+    postings = _postings(texts, facts, n, percent, order)
     central = Window.partitionBy("gram").orderBy("at", "id")
     postings = postings.select(
         "gram", "id", "size", "at", F.first(F.struct("id", "size", "at")).over(central).alias("hub"), F.lead("id").over(central).alias("next")
@@ -155,13 +208,16 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = _verified(to_hub.select(F.col("hub.id").alias("a"), F.col("id").alias("b")).distinct(), texts, facts, n, percent)
     groups = saved(connected_components(links), "ngram-groups")
 
-    placed = postings.drop("hub").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("first"), F.max("component").alias("last")).where("first != last").select("gram")
-    placed = saved(placed.join(mixed, "gram"), "ngram-open-postings")
-    x, y = placed.alias("x"), placed.alias("y")
-    across = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") < F.col("y.component"))
-    across = across & _may_link(percent, F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"))
-    pairs = x.join(y, across).select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    of_component = groups.select("id", "component")
+    open_ = saved(_across(postings.drop("hub"), of_component), "ngram-open-postings")
+    crowds = open_.groupBy("gram").count().where(F.col("count") > CROWD).select("gram")
+    pairs = _joined(open_.join(crowds, "gram", "left_anti"), percent)
+    # texts that meet in crowds are told apart by their rarest n-grams, so for them all n-grams are counted
+    crowded = saved(open_.join(crowds, "gram", "left_semi").select("id").distinct(), "ngram-crowded-ids")
+    some = saved(picked(texts, crowded), "ngram-crowded-texts")
+    order = _Order(saved(_frequencies(some, n), "ngram-crowded-counts"))
+    again = saved(_across(_postings(some, facts, n, percent, order), of_component), "ngram-crowded-postings")
+    pairs = pairs.union(_joined(again, percent)).distinct()
     links = links.union(_verified(pairs, texts, facts, n, percent))
     groups = connected_components(links).withColumnRenamed("id", "class_id")
 
