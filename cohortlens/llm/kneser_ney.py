@@ -6,9 +6,10 @@ two-symbol context and joined there with the continuation counts of the lower or
 Its alphabet has 128 symbols, so the finished table (8 MB) is sent to every task.
 
 Context: words, and single characters of scripts without blanks, are counted in pairs
-under 64-bit hashes, so no two share a count by their alphabet. These tables grow with
-the trusted texts; each text's distinct pairs are joined to them in shards. Texts are
-rejected above a threshold taken from trusted texts in the same language.
+under hashes of 32 bits a word, so no two share a count by their alphabet. These tables
+grow with the trusted texts: tasks hold the most frequent entries, and texts that have
+others are joined to them in shards. Texts are rejected above a threshold taken from
+trusted texts in the same language.
 """
 
 from __future__ import annotations
@@ -19,13 +20,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from cohortlens.llm.common import picked, row_slices, saved, table
+from cohortlens.llm.common import most_frequent, picked, row_slices, saved, table
 from cohortlens.llm.word_hash import mix
 
 #: Printable ASCII has its own symbols, other characters share the remaining ones.
 ALPHABET = 128
 START = 1
+#: So many keys of word contexts are sent to every task; the others are joined.
+FREQUENT = 1 << 20
+#: Bits of a key by which tasks tell whether it has to be joined.
+MARK_BITS = 27
+SCORES = ["n_symbols", "bits", "spelling", "any", "held", "keys", "times"]
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -67,16 +74,18 @@ def count_trigrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return summed.select(F.expr(f"gram div {size * size}").alias("a"), F.expr(f"gram div {size} % {size}").alias("b"), (gram % size).alias("c"), "n")
 
 
-def _discounted(counts: DataFrame, context: list[str]) -> DataFrame:
-    """Discounted share of each count within its context, and the context's weight for the lower order.
-
-    Discounts follow the modified rule: one each for counts of 1, 2 and more, from how
-    many n-grams occur once to four times.
-    """
+def _discounts(counts: DataFrame) -> tuple[float, float, float]:
+    """What counts of 1, 2 and more lose to unseen n-grams, from how many n-grams occur once to four times."""
     t = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"t{k}") for k in (1, 2, 3, 4)]).first()
     y = t["t1"] / (t["t1"] + 2 * t["t2"]) if t["t1"] else 0.5
     rule = [k - (k + 1) * y * t[f"t{k + 1}"] / t[f"t{k}"] if t[f"t{k}"] else 0.5 * k for k in (1, 2, 3)]
     d1, d2, d3 = (min(max(d, 0.1), k - 0.05) for k, d in zip((1, 2, 3), rule))
+    return d1, d2, d3
+
+
+def _discounted(counts: DataFrame, context: list[str]) -> DataFrame:
+    """Discounted share of each count within its context, and the context's weight for the lower order."""
+    d1, d2, d3 = _discounts(counts)
     discount = F.when(F.col("n") == 1, d1).when(F.col("n") == 2, d2).otherwise(d3)
     totals = counts.groupBy(context).agg(F.sum("n").alias("total"), F.sum(discount).alias("held"))
     joined = counts.join(totals, context) if context else counts.crossJoin(totals)
@@ -106,32 +115,6 @@ def train(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log2(p).astype(np.float32).ravel()
 
 
-def perplexities(docs: DataFrame, model: np.ndarray, columns: list[Column], text_col: str = "text") -> DataFrame:
-    """The given columns (id first) with n_symbols, bits and spelling; perplexity is 2^bits.
-
-    ``bits`` is the mean per symbol; ``spelling`` leaves out characters that are words of their own.
-    """
-    sent = docs.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = sent.value
-        for batch in batches:
-            sizes, bits, spelling = [], [], []
-            for text in batch.column(0):  # one text's trigrams at a time: they take eight times its size
-                grams = trigrams(text.as_py())
-                sizes.append(len(grams))
-                own = table[grams]
-                bits.append(-float(own.sum(dtype=np.float64)) / max(1, len(grams)))
-                own = own[~stands_alone(code_points(text.as_py()))]
-                spelling.append(-float(own.sum(dtype=np.float64)) / max(1, len(own)))
-            facts = [pa.array(sizes, pa.int64()), pa.array(bits, pa.float64()), pa.array(spelling, pa.float64())]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *facts], [*batch.schema.names[1:], "n_symbols", "bits", "spelling"])
-
-    rows = docs.select(F.col(text_col).alias("_text"), *columns)
-    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
-    return rows.mapInArrow(score, f"{fields}, n_symbols long, bits double, spelling double")
-
-
 def hashed_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each word and of the one before it, 0 before the first; case and punctuation count."""
     points = code_points(text).astype(np.uint64)
@@ -149,56 +132,139 @@ def hashed_pairs(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[np.uint64(0)], words[:-1]]), words
 
 
-def _pair_keys(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return mix(mix(a * GOLDEN + np.uint64(1)) + b)
+def _codes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairs of words as one number: 32 bits of the hash of each."""
+    high = np.uint64(32)
+    return (a >> high << high | b >> high).view(np.int64)
 
 
 def count_pairs(docs: DataFrame) -> DataFrame:
-    """key, a, b, n: how often word b follows word a."""
+    """pair, n, total, n1, n2, n3: how often each pair of words occurs, and how its first word goes on.
+
+    ``total`` counts the pairs that begin with the same word; n1, n2 and n3 count the
+    different ones that occur once, twice and more often.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in row_slices(batches):
-            a, b = (np.concatenate(x) for x in zip(*[hashed_pairs(text.as_py()) for text in batch.column(0)]))
-            keys, at, n = np.unique(_pair_keys(a, b), return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, a[at], b[at], n)], ["key", "a", "b", "n"])
+            pairs, n = np.unique(np.concatenate([_codes(*hashed_pairs(text.as_py())) for text in batch.column(0)]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], ["pair", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "key long, a long, b long, n long")
-    return counted.groupBy("key", "a", "b").agg(F.sum("n").alias("n"))
+    first = F.shiftright("pair", 32)
+    counted = docs.select("text").mapInArrow(count, "pair long, n long").repartition(first).groupBy(first.alias("a"), "pair").agg(F.sum("n").alias("n"))
+    alike = Window.partitionBy("a")
+    kinds = {"total": F.sum("n"), "n1": F.count_if(F.col("n") == 1), "n2": F.count_if(F.col("n") == 2), "n3": F.count_if(F.col("n") > 2)}
+    return counted.select("pair", "n", *[c.over(alike).alias(name) for name, c in kinds.items()])
 
 
-def _keys_of_texts(rows: DataFrame) -> DataFrame:
-    """version, key, m: how often each word pair, and each word before another, occurs in a text."""
+def word_contexts(docs: DataFrame) -> DataFrame:
+    """key, n, bits: what the word before tells about a word, from texts to learn from.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in row_slices(batches, 200):
-            found = []
-            for text in batch.column(1):
-                a, b = hashed_pairs(text.as_py())
-                found.append(np.unique(np.concatenate([a, _pair_keys(a, b)]), return_counts=True))
-            version = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(k) for k, _ in found])))
-            keys, m = (np.concatenate(x) for x in zip(*found))
-            yield pa.RecordBatch.from_arrays([version, pa.array(keys.view(np.int64)), pa.array(m.astype(np.int32))], ["version", "key", "m"])
+    For a pair (both words in the key) ``bits`` is log2 of the word's Kneser-Ney probability
+    after the other over its probability after any word, less what the key of the first word
+    alone (with 0 for the second) has: the weight of words not seen after it. Pairs that occur
+    once are left out, like unseen ones, as they tell no more about other texts.
+    """
+    pairs = saved(count_pairs(docs), "word-pairs")
+    d1, d2, d3 = _discounts(pairs)
+    second = F.col("pair").bitwiseAND(F.lit(0xFFFFFFFF))
+    before = pairs.groupBy(second.alias("b")).agg(F.count(F.lit(1)).alias("before"))
+    weight = F.col("n1") * d1 + F.col("n2") * d2 + F.col("n3") * d3
+    often = pairs.where("n > 1").select("pair", second.alias("b"), "n", weight.alias("weight")).join(before, "b")
+    seen = F.col("n") - F.when(F.col("n") == 2, d2).otherwise(d3)
+    gain = F.log2(1 + seen / F.col("weight") * pairs.count() / F.col("before"))
+    first = F.call_function("shiftleft", F.shiftright("pair", 32), F.lit(32))
+    alone = pairs.where("total > 1").groupBy(first.alias("key")).agg(F.first("total").alias("n"), F.log2(F.first(weight / F.col("total"))).alias("bits"))
+    return saved(often.select(F.col("pair").alias("key"), "n", gain.alias("bits")).union(alone), "word-contexts")
+
+
+def _place(key):
+    """Where a key of word_contexts has its mark; for columns."""
+    return key.bitwiseXOR(F.shiftrightunsigned(key, 23)).bitwiseAND(F.lit((1 << MARK_BITS) - 1))
 
-    return rows.select("version", "text").mapInArrow(count, "version long, key long, m int")
+
+class _Contexts:
+    """The given keys of word_contexts, which every task holds, and marks for those of ``rest``.
+
+    Takes some 35 MB whatever the number of texts; a key may share the mark of another.
+    """
+
+    def __init__(self, top: DataFrame, rest: DataFrame):
+        rows = top.toPandas().sort_values("key")
+        self.keys, self.n, self.bits = rows["key"].to_numpy("i8"), rows["n"].to_numpy("i8"), rows["bits"].to_numpy("f4")
+        mark = F.call_function("shiftleft", F.lit(1).cast("long"), (_place(F.col("key")) % 64).cast("int"))
+        marks = rest.groupBy(F.shiftright(_place(F.col("key")), 6).alias("at")).agg(F.bit_or(mark).alias("marks")).toPandas()
+        self.marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
+        self.marks[marks["at"].to_numpy("i8")] = marks["marks"].to_numpy("i8")
+
+    def of(self, text: str | None) -> tuple[float, float, np.ndarray, np.ndarray]:
+        """Bits by all keys of a text, bits by those that other texts have too, and the keys to look up in the rest."""
+        a, b = hashed_pairs(text)
+        keys, times = np.unique(np.concatenate([_codes(a, np.zeros_like(b)), _codes(a, b)]), return_counts=True)
+        known = np.zeros(len(keys), bool)
+        any_ = held = 0.0
+        if len(self.keys):
+            at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+            known = self.keys[at] == keys
+            bits = (times * self.bits[at])[known]
+            any_, held = float(bits.sum()), float(bits[(self.n[at] > times)[known]].sum())
+        u = keys.view(np.uint64)
+        place = (u ^ u >> np.uint64(23)) & np.uint64((1 << MARK_BITS) - 1)
+        more = ~known & (self.marks.view(np.uint64)[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1) == 1)
+        return any_, held, keys[more], times[more]
+
+
+def perplexities(docs: DataFrame, model: np.ndarray, contexts: _Contexts, columns: list[Column], text_col: str = "text") -> DataFrame:
+    """The given columns with n_symbols, bits, spelling, any, held, keys and times; perplexity is 2^bits.
+
+    ``bits`` is the mean per symbol by spelling; ``spelling`` leaves out characters that are
+    words of their own. The others are what _Contexts tells of a text.
+    """
+    sent, known = docs.sparkSession.sparkContext.broadcast(model), docs.sparkSession.sparkContext.broadcast(contexts)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = sent.value
+        for batch in row_slices(batches):
+            sizes, bits, spelling, found = [], [], [], []
+            for text in batch.column(0):  # one text's trigrams at a time: they take eight times its size
+                text = text.as_py()
+                own = table[trigrams(text)]
+                sizes.append(len(own))
+                bits.append(-float(own.sum(dtype=np.float64)) / max(1, len(own)))
+                own = own[~stands_alone(code_points(text))]
+                spelling.append(-float(own.sum(dtype=np.float64)) / max(1, len(own)))
+                found.append(known.value.of(text))
+            any_, held, keys, times = zip(*found) if found else ([], [], [], [])
+            kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
+            facts = [pa.array(v, kind) for v, kind in zip([sizes, bits, spelling, any_, held, keys, times], kinds)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], *facts], [*batch.schema.names[1:], *SCORES])
+
+    rows = docs.select(F.col(text_col).alias("_text"), *columns)
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[1:])
+    return rows.mapInArrow(score, f"{fields}, n_symbols long, bits double, spelling double, any double, held double, keys array<long>, times array<long>")
 
 
-def word_context(rows: DataFrame, trusted: DataFrame) -> DataFrame:
-    """version, any, held: the bits that the word before saves over all rows of a text, negative where it misleads.
+def _scored(rows: DataFrame, trusted: DataFrame) -> DataFrame:
+    """id, lang, n_symbols, bits and spelling of every row; ``bits`` takes the word before into account.
 
-    For each word this is log2 of its Kneser-Ney probability after the word before over
-    its probability after any word. ``held`` counts pairs and words that the text alone
-    could have contributed as unseen: so a text the model has learnt from is judged like
-    others. The tables grow with the trusted texts and are joined in shards.
+    What a text alone could have taught the model counts as unseen, so texts that it has
+    learnt from are judged like others. Keys that few texts have are joined in shards.
     """
-    pairs = saved(count_pairs(picked(rows, trusted)), "word-pairs")
-    usual = pairs.groupBy("b").agg(F.count(F.lit(1)).alias("before"))
-    shares = _discounted(pairs.select("key", "a", "b", "n"), ["a"]).join(pairs.select("key", "n"), "key").join(usual, "b")
-    gain = F.log2(1 + F.col("share") / F.col("rest") * max(1, pairs.count()) / F.col("before"))
-    weights = shares.groupBy("a").agg(F.sum("n").alias("n"), F.log2(F.first("rest")).alias("bits"))
-    known = saved(shares.select("key", "n", gain.alias("bits")).union(weights), "word-contexts")
-    bits = F.col("m") * F.col("bits")
-    held = F.sum(F.when(F.col("n") > F.col("m"), bits).otherwise(0.0))
-    return _keys_of_texts(rows).join(known, "key").groupBy("version").agg(F.sum(bits).alias("any"), held.alias("held"))
+    learnt = picked(rows, trusted)
+    known = word_contexts(learnt)
+    top = saved(most_frequent(known, "n", FREQUENT), "frequent-contexts")
+    least = top.agg(F.min("n")).first()[0]
+    rest = known.where(F.lit(True) if least is None else F.col("n") < least)
+    scores = perplexities(rows, train(learnt), _Contexts(top, rest), [F.col("id"), F.col("lang"), F.monotonically_increasing_id().alias("row")])
+    scores = saved(scores, "spelling")
+    if not rest.isEmpty():
+        asked = scores.select("row", F.explode(F.arrays_zip("keys", "times")).alias("x")).select("row", F.col("x.keys").alias("key"), F.col("x.times").alias("m"))
+        bits = F.col("m") * F.col("bits")
+        more = asked.join(rest, "key").groupBy("row").agg(F.sum(bits).alias("more"), F.sum(F.when(F.col("n") > F.col("m"), bits).otherwise(0.0)).alias("more_held"))
+        scores = scores.join(more, "row", "left").withColumns({"any": F.col("any") + F.coalesce("more", F.lit(0.0)), "held": F.col("held") + F.coalesce("more_held", F.lit(0.0))})
+    scores = scores.join(trusted.select("id", F.lit(True).alias("learnt")), "id", "left")
+    saving = F.when(F.col("learnt"), F.col("held")).otherwise(F.col("any"))
+    return scores.select("id", "lang", "n_symbols", (F.col("bits") - saving / F.greatest("n_symbols", F.lit(1))).alias("bits"), "spelling")
 
 
 def classify(
@@ -218,17 +284,7 @@ def classify(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     trusted = saved(trusted.select(F.col("id").cast("long")).distinct(), "trusted-ids")
-    model = train(picked(rows, trusted))
-    rows = rows.withColumn("version", F.xxhash64("id", "text"))
-    spelt = saved(perplexities(rows, model, [F.col("id"), F.col("lang"), F.col("version")]), "spelling")
-    copies = spelt.groupBy("version").agg(F.count(F.lit(1)).alias("copies"))
-    context = word_context(rows, trusted).join(copies, "version")
-    learnt = trusted.select("id", F.lit(True).alias("learnt"))
-    saving = F.coalesce(F.when(F.col("learnt"), F.col("held")).otherwise(F.col("any")) / F.col("copies"), F.lit(0.0))
-    bits = F.col("bits") - saving / F.greatest("n_symbols", F.lit(1))
-    scores = spelt.join(context, "version", "left").join(learnt, "id", "left")
-    scores = scores.select("id", "lang", "n_symbols", bits.alias("bits"), "spelling")
-    scores = saved(scores, "perplexities")
+    scores = saved(_scored(rows, trusted), "perplexities")
     known = scores.join(trusted, "id", "left_semi").where("n_symbols > 0")
     ranks = [0.5, *np.linspace(quantile, 1, 101).tolist()]
     error = F.sqrt(F.lit(quantile * (1 - quantile)) / F.count("bits"))
