@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,11 @@ def most_frequent(counts: DataFrame, n_col: str, most: int) -> DataFrame:
     return counts.where(F.lit(False) if least is None else step >= least)
 
 
+def columns_of(df: DataFrame) -> list[np.ndarray]:
+    """The columns of a small table without nulls as arrays, collected without a Python object per row."""
+    return [column.to_numpy() for column in df.toArrow().columns]
+
+
 def row_slices(batches: Iterator[pa.RecordBatch], size: int = 1000) -> Iterator[pa.RecordBatch]:
     """Batches cut to few rows, so that a task's memory follows the texts of one slice."""
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import most_frequent, picked, row_slices, saved, table
+from cohortlens.llm.common import columns_of, most_frequent, picked, row_slices, saved, table
 from cohortlens.llm.word_hash import mix
 
 #: Printable ASCII has its own symbols, other characters share the remaining ones.
@@ -186,16 +186,17 @@ def _place(key):
 class _Contexts:
     """The given keys of word_contexts, which every task holds, and marks for those of ``rest``.
 
-    Takes some 35 MB whatever the number of texts; a key may share the mark of another.
+    Takes some 30 MB whatever the number of texts; a key may share the mark of another.
     """
 
     def __init__(self, top: DataFrame, rest: DataFrame):
-        rows = top.toPandas().sort_values("key")
-        self.keys, self.n, self.bits = rows["key"].to_numpy("i8"), rows["n"].to_numpy("i8"), rows["bits"].to_numpy("f4")
+        keys, n, bits = columns_of(top.select("key", F.col("n").cast("int"), F.col("bits").cast("float")))
+        order = np.argsort(keys)
+        self.keys, self.n, self.bits = keys[order], n[order], bits[order]
         mark = F.call_function("shiftleft", F.lit(1).cast("long"), (_place(F.col("key")) % 64).cast("int"))
-        marks = rest.groupBy(F.shiftright(_place(F.col("key")), 6).alias("at")).agg(F.bit_or(mark).alias("marks")).toPandas()
+        at, marks = columns_of(rest.groupBy(F.shiftright(_place(F.col("key")), 6).alias("at")).agg(F.bit_or(mark).alias("marks")))
         self.marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
-        self.marks[marks["at"].to_numpy("i8")] = marks["marks"].to_numpy("i8")
+        self.marks[at] = marks
 
     def of(self, text: str | None) -> tuple[float, float, np.ndarray, np.ndarray]:
         """Bits by all keys of a text, bits by those that other texts have too, and the keys to look up in the rest."""

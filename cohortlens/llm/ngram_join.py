@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cohortlens.llm.common import most_frequent, picked, row_slices, saved, table
+from cohortlens.llm.common import columns_of, most_frequent, picked, row_slices, saved, table
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.word_hash import hashed_words, mix
 
@@ -100,15 +100,14 @@ class _Order:
     """
 
     def __init__(self, counts: DataFrame):
-        top = most_frequent(counts.where("n > 2"), "n", FREQUENT).toPandas()
-        grams = top["gram"].to_numpy("i8").view(np.uint64)
-        order = np.argsort(grams)
-        self.frequent, self.counts = grams[order], top["n"].to_numpy("i8")[order]
+        grams, n = columns_of(most_frequent(counts.where("n > 2"), "n", FREQUENT).select("gram", "n"))
+        order = np.argsort(grams.view(np.uint64))
+        self.frequent, self.counts = grams.view(np.uint64)[order], n[order]
         place = F.col("gram").bitwiseAND(F.lit((1 << SHARED_BITS) - 1))
         mark = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
-        marks = counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(mark).alias("marks")).toPandas()
+        at, marks = columns_of(counts.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(mark).alias("marks")))
         self.shared = np.zeros(1 << (SHARED_BITS - 6), np.int64)
-        self.shared[marks["at"].to_numpy("i8")] = marks["marks"].to_numpy("i8")
+        self.shared[at] = marks
 
     def ranks(self, grams: np.ndarray) -> np.ndarray:
         place = grams & np.uint64((1 << SHARED_BITS) - 1)
