@@ -29,7 +29,7 @@ from cohortlens.llm.word_hash import mix
 ALPHABET = 128
 START = 1
 #: So many keys of word contexts are sent to every task; the others are joined.
-FREQUENT = 1 << 20
+FREQUENT = 1 << 22
 #: Bits of a key by which tasks tell whether it has to be joined.
 MARK_BITS = 27
 SCORES = ["n_symbols", "bits", "spelling", "any", "held", "keys", "times"]
@@ -186,7 +186,7 @@ def _place(key):
 class _Contexts:
     """The given keys of word_contexts, which every task holds, and marks for those of ``rest``.
 
-    Takes some 30 MB whatever the number of texts; a key may share the mark of another.
+    Takes some 80 MB whatever the number of texts; a key may share the mark of another.
     """
 
     def __init__(self, top: DataFrame, rest: DataFrame):
