@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions.numeric import clip_probability, safe_divide
 from cohortlens.operators import calibration as C
 from cohortlens.operators import metrics as M
+from cohortlens.operators.paired import paired_loss_tests
 from cohortlens.plans.views import load_scores
+from cohortlens.sources.tables import read_table
 
 BY = ["run_id", "family"]
 
@@ -138,3 +140,26 @@ def scorecard(scores: DataFrame, by: list[str]) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard(_scores(spark, data_dir), BY)
+
+
+#: DuckDB SQL for the paired comparison but its tail probabilities, which SQL can't state.
+PAIRED_LOSSES_SQL = """
+WITH s AS (
+  SELECT DISTINCT ON (run_id, family, subject_id) run_id, family, subject_id,
+         -ln(CASE WHEN label = 1 THEN greatest(prob, 2.220446049250313e-16) ELSE 1 - least(prob, 1 - 2.220446049250313e-16) END) AS loss
+  FROM predictions WHERE prob IS NOT NULL AND NOT isnan(prob)
+),
+d AS (
+  SELECT a.run_id, a.family AS family_a, b.family AS family_b, a.loss - b.loss AS d
+  FROM s a JOIN s b ON a.run_id = b.run_id AND a.subject_id = b.subject_id AND a.family < b.family
+)
+SELECT run_id, family_a, family_b, count(*) AS n, avg(d) AS mean_diff,
+       CASE WHEN min(d) < max(d) THEN avg(d) / (stddev_samp(d) / sqrt(count(*))) END AS t
+FROM d GROUP BY ALL
+"""
+
+
+def family_loss_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model family really beats another: paired tests of their losses, for every run."""
+    found = paired_loss_tests(read_table(spark, data_dir, "predictions"), "run_id", "family", "subject_id")
+    return found.withColumnsRenamed({"model_a": "family_a", "model_b": "family_b"})
