@@ -10,8 +10,9 @@ The four families:
 * ``xgb``       gradient-boosted trees with logistic loss, unweighted (Spark's
   first-order boosting in place of a second-order one).
 * ``svm``       RBF kernel approximated by random Fourier features (Rahimi and
-  Recht), a class-weighted linear SVM on them, and a Platt sigmoid fitted on
-  out-of-fold margins. The whole scorer is one SQL expression stage.
+  Recht) of the standardised features, a class-weighted linear SVM on them with
+  squared hinge loss, and a Platt sigmoid fitted on out-of-fold margins. The whole
+  scorer is one SQL expression stage.
 
 Every fitted model is a ``PipelineModel`` and saves / loads with Spark ML
 persistence. Grid searches submit fits from a small thread pool: each fit is a
@@ -28,7 +29,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -37,6 +38,8 @@ from pyspark.sql import functions as F
 from cohortlens.functions.hashing import seeded_hash
 from cohortlens.functions.numeric import log_loss_term
 from cohortlens.operators.calibration import platt_scaling
+from cohortlens.operators.newton_svm import FourierMap, fit_machines, fold_factors, held_out_margins
+from cohortlens.operators.prepare import moments_map
 from cohortlens.operators.sampling import balanced_weights
 
 # Hyperparameter grids of the four families, as searched by the benchmark.
@@ -96,42 +99,26 @@ def rff_weights(n_features: int, gamma: float, components: int = RFF_COMPONENTS,
     return w, b
 
 
-def rff_sql(features: list[str], gamma: float, components: int = RFF_COMPONENTS, seed: int = SEED) -> tuple[list[str], list[str]]:
-    """Random Fourier feature expressions sqrt(2/D) cos(w . x + b)."""
-    w, b = rff_weights(len(features), gamma, components, seed)
-    scale = math.sqrt(2.0 / components)
-    names, exprs = [], []
-    for j in range(components):
-        dot = " + ".join(f"({float(w[j, i])!r}) * `{f}`" for i, f in enumerate(features))
-        names.append(f"_rff{j}")
-        exprs.append(f"{scale!r} * cos({dot} + ({float(b[j])!r}))")
-    return names, exprs
-
-
-def _svm_gamma(train: DataFrame, features: list[str], gamma) -> float:
-    if gamma != "scale":
-        return float(gamma)
-    cells = train.select(F.explode(F.array(*[F.col(c).cast("double") for c in features])).alias("v"))
-    var = cells.agg(F.var_pop("v")).first()[0] or 0.0
-    return 1.0 / (len(features) * var) if var > 0 else 1.0
-
-
-def _fit_linear_svm(rows: DataFrame, rff_names: list[str], rff_exprs: list[str], c: float) -> tuple[np.ndarray, float]:
-    select = ", ".join(f"{e} AS {n}" for n, e in zip(rff_names, rff_exprs))
-    mapped = SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__").transform(rows)
-    vec = VectorAssembler(inputCols=rff_names, outputCol="_z").transform(mapped)
-    weight_sum = rows.agg(F.sum("weight")).first()[0]
-    svc = LinearSVC(
-        featuresCol="_z", labelCol="label", weightCol="weight", regParam=_reg_param(c, weight_sum),
-        standardization=False, maxIter=30, tol=1e-4,
-    )
-    m = svc.fit(vec)
-    return np.asarray(m.coefficients.toArray()), float(m.intercept)
+def scaled_rff_weights(train: DataFrame, features: list[str], gamma, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
+    """Fourier weights and phases for standardised features, restated for features as they are.
+
+    gamma = 'scale' is one over the number of features. Constant features are only centred.
+    """
+    moments = moments_map(train, features)
+    mean = np.array([moments[f][0] or 0.0 for f in features])
+    sd = np.array([moments[f][1] or 1.0 for f in features])
+    w, phase = rff_weights(len(features), 1.0 / len(features) if gamma == "scale" else float(gamma), seed=seed)
+    return w / sd, phase - (w / sd) @ mean
 
 
-def _margin_sql(rff_exprs: list[str], coef: np.ndarray, intercept: float) -> str:
-    terms = " + ".join(f"({float(coef[j])!r}) * ({e})" for j, e in enumerate(rff_exprs))
-    return f"({terms} + ({intercept!r}))"
+def _margin_sql(features: list[str], svm: dict) -> str:
+    """The margin of fitted parameters as a SQL expression over the features."""
+    scale = math.sqrt(2.0 / len(svm["phase"]))
+    terms = []
+    for weights, phase, coef in zip(svm["w"], svm["phase"], svm["coef"]):
+        dot = " + ".join(f"({float(w)!r}) * `{f}`" for w, f in zip(weights, features))
+        terms.append(f"({float(coef) * scale!r}) * cos({dot} + ({float(phase)!r}))")
+    return f"({' + '.join(terms)} + ({svm['intercept']!r}))"
 
 
 def kernel_svm_parameters(
@@ -142,40 +129,26 @@ def kernel_svm_parameters(
     seed: int = SEED,
     key_cols: list[str] | None = None,
 ) -> dict:
-    """Fit a class-weighted RBF SVM (random Fourier features + LinearSVC) with a
-    Platt sigmoid on out-of-fold margins (``platt_folds`` inner folds; below 2, on
-    the fitted rows' own margins). Returns the model-sized parameters:
-    Fourier weights and phases, linear coefficients and intercept, sigmoid a, b.
-    ``train`` has the features, label, weight and the ``key_cols`` of a row."""
-    gamma = _svm_gamma(train, features, params.get("gamma", "scale"))
-    names, exprs = rff_sql(features, gamma, seed=seed)
-    c = float(params.get("C", 1.0))
-    coef, icpt = _fit_linear_svm(train, names, exprs, c)
-    margin = _margin_sql(exprs, coef, icpt)
-    folded = None
-    if platt_folds >= 2:
-        keys = key_cols or features
-        folded = train.withColumn("_pf", F.pmod(seeded_hash(f"{seed}:platt", *keys), F.lit(platt_folds))).cache()
-        margins = None
-        for k in range(platt_folds):
-            fit_rows = folded.where(F.col("_pf") != k)
-            k_coef, k_icpt = _fit_linear_svm(balanced_weights(fit_rows.drop("weight"), "label"), names, exprs, c)
-            held = folded.where(F.col("_pf") == k).select("label", F.expr(_margin_sql(exprs, k_coef, k_icpt)).alias("_m"))
-            margins = held if margins is None else margins.unionByName(held)
-    else:
-        # Sigmoid on the fitted rows' own margins: one linear fit instead of folds + 1.
-        margins = train.select("label", F.expr(margin).alias("_m"))
-    platt = platt_scaling(margins.withColumn("_g", F.lit(0)), ["_g"], score="_m", label="label").first()
-    if folded is not None:
-        folded.unpersist()
+    """Fit a class-weighted RBF SVM on random Fourier features of the standardised
+    features, with a Platt sigmoid on the margins of ``platt_folds`` (two or more)
+    held-out folds. Returns the model-sized parameters: Fourier weights and phases,
+    linear coefficients and intercept, sigmoid a, b. ``train`` has the features, label
+    and weight, and the ``key_cols`` that name a record; copies of a record share a fold."""
+    w, phase = scaled_rff_weights(train, features, params.get("gamma", "scale"), seed)
+    fourier = FourierMap(w, phase)
+    fold = F.pmod(seeded_hash(f"{seed}:platt", *(key_cols or features)), F.lit(platt_folds)).cast("int")
+    rows = train.select(*[F.col(f).cast("double").alias(f) for f in features], "label", "weight", fold.alias("fold")).persist()
+    fitted = fit_machines(rows, features, fourier, float(params.get("C", 1.0)), fold_factors(rows, platt_folds))
+    margins = held_out_margins(rows, features, fourier, fitted[1:])
+    platt = platt_scaling(margins.withColumn("_g", F.lit(0)), ["_g"], score="margin", label="label").first()
+    rows.unpersist()
     a, b = (platt["a"], platt["b"]) if platt is not None else (-1.0, 0.0)
-    w, phase = rff_weights(len(features), gamma, seed=seed)
-    return {"w": w, "phase": phase, "coef": coef, "intercept": icpt, "a": a, "b": b, "exprs": exprs, "margin_sql": margin}
+    return {"w": w, "phase": phase, "coef": fitted[0, :-1], "intercept": float(fitted[0, -1]), "a": a, "b": b}
 
 
-def kernel_svm_model(svm: dict) -> PipelineModel:
+def kernel_svm_model(svm: dict, features: list[str]) -> PipelineModel:
     """The scorer of fitted SVM parameters as one persistable SQL stage adding ``prob``."""
-    a, b, margin = svm["a"], svm["b"], svm["margin_sql"]
+    a, b, margin = svm["a"], svm["b"], _margin_sql(features, svm)
     scorer = SQLTransformer(
         statement=f"SELECT *, 1.0D / (1.0D + exp(({a!r}) * {margin} + ({b!r}))) AS prob FROM __THIS__"
     )
@@ -201,7 +174,7 @@ def fit_kernel_svm(
     """Class-weighted RBF SVM with Platt probabilities, as a one-stage pipeline.
     The fitted parameters stay available as ``model.svm_parameters`` for explainers."""
     svm = kernel_svm_parameters(train, features, params, platt_folds, seed, key_cols)
-    model = kernel_svm_model(svm)
+    model = kernel_svm_model(svm, features)
     model.svm_parameters = svm
     return model
 
@@ -293,9 +266,7 @@ def grid_search(
         params = configs[idx]
         fit_rows, held = fold_rows[fold]
         t0 = time.perf_counter()
-        # Inside the search the SVM's sigmoid uses the fitted rows' margins; the
-        # refit of the chosen configuration uses out-of-fold margins.
-        model = fit_model(family, fit_rows, features, params, seed, key_cols, platt_folds=0)
+        model = fit_model(family, fit_rows, features, params, seed, key_cols)
         fit_time = time.perf_counter() - t0
         t1 = time.perf_counter()
         test_score = neg_log_loss(predict_proba(model, held))

@@ -114,7 +114,7 @@ def weighted(train: DataFrame, family: str) -> DataFrame:
 
 def fit(prep: Prepared, family: str, params: dict, seed: int = SEED) -> PipelineModel:
     rows = weighted(prep.train, family).coalesce(prep.parts)
-    return MD.fit_model(family, rows, INTAKE_FEATURES, params, seed, KEY_COLS)
+    return MD.fit_model(family, rows, INTAKE_FEATURES, params, seed, [INTAKE_KEY])
 
 
 def score_test(model: PipelineModel, prep: Prepared) -> DataFrame:
@@ -145,7 +145,7 @@ SEARCH_SCHEMA = T.StructType(
 
 def search(spark: SparkSession, prep: Prepared, family: str, grid: dict | None = None, n_folds: int = 5, parallelism: int = 4) -> DataFrame:
     """Grid search of one family over the prepared folds, as a (configuration, fold) log."""
-    records = MD.grid_search(prep.folds, family, INTAKE_FEATURES, grid, n_folds, parallelism, SEED, KEY_COLS, prep.parts)
+    records = MD.grid_search(prep.folds, family, INTAKE_FEATURES, grid, n_folds, parallelism, SEED, [INTAKE_KEY], prep.parts)
     rows = [tuple(r[f.name] for f in SEARCH_SCHEMA.fields) for r in records]
     return spark.createDataFrame(rows, SEARCH_SCHEMA)
 
@@ -448,7 +448,7 @@ def kernel_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800,
     out = output_dir(spark, "kernel_attributions")
     prep = prepare(spark, data_dir)
     svm = MD.kernel_svm_parameters(
-        weighted(prep.train, "svm").coalesce(prep.parts), INTAKE_FEATURES, {"C": 1, "gamma": "scale"}, key_cols=KEY_COLS
+        weighted(prep.train, "svm").coalesce(prep.parts), INTAKE_FEATURES, {"C": 1, "gamma": "scale"}, key_cols=[INTAKE_KEY]
     )
     originals = prep.train.where(F.col("copy_no") == 0)
     background = np.array(
