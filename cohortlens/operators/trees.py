@@ -5,10 +5,12 @@ features in S follow the row and every other split is averaged over its two
 branches in proportion to the training cover (weighted row count) of each.
 Shapley values of that game are what path-dependent tree explainers compute.
 
-A tree only reacts to the features it splits on, and features outside a game
-get no credit, so each tree's game is solved exactly over the subsets of its own
-features (2 ** k of them for k distinct split features), vectorised over rows.
-The ensemble's values are the weighted sums over trees.
+A leaf's part in this is a product over the features on its path: 1 or 0 for a
+feature that follows the row, and the share of training cover that goes the leaf's
+way for one that doesn't. The Shapley weights of such a product are the integral of
+a polynomial, which Gauss-Legendre quadrature gives exactly with half as many points
+as the path has features. So the work grows with the leaves and the square of their
+depth, not with the number of feature sets, and it is vectorised over rows.
 
 The trees come from the model's saved node table (Spark ML persistence), which
 holds every node's split, children and weighted class counts. They are
@@ -18,9 +20,7 @@ spread over tasks by ``mapInPandas``.
 
 from __future__ import annotations
 
-import glob
-import math
-import os
+import json
 import sys
 
 import numpy as np
@@ -32,14 +32,16 @@ from pyspark.sql import functions as F
 # Ship this module's code with the task function so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROW_CHUNK = 256
+ROW_CHUNK = 1024
 
 
-def _stage_dir(model_path: str) -> tuple[str, str]:
-    for kind in ("RandomForestClassifier", "GBTClassifier"):
-        hits = glob.glob(os.path.join(model_path, "stages", f"*_{kind}_*"))
-        if hits:
-            return kind, hits[0]
+def _ensemble_stage(spark: SparkSession, model_path: str) -> tuple[str, str]:
+    """Kind and folder pattern of the tree ensemble in a saved pipeline, on any file system Spark reads."""
+    for row in spark.read.text(f"{model_path}/stages/*/metadata").collect():
+        stage = json.loads(row.value)
+        kind = stage["class"].rsplit(".", 1)[-1].replace("ClassificationModel", "Classifier")
+        if kind in ("RandomForestClassifier", "GBTClassifier"):
+            return kind, f"{model_path}/stages/*_{stage['uid']}"
     raise ValueError(f"no tree ensemble stage under {model_path}")
 
 
@@ -50,8 +52,8 @@ def read_tree_ensemble(spark: SparkSession, model_path: str) -> dict:
     regression output times the tree weight (boosting, whose margin is half the
     log-odds). Covers are weighted training counts.
     """
-    kind, stage = _stage_dir(model_path)
-    nodes = spark.read.parquet(os.path.join(stage, "data")).select(
+    kind, stage = _ensemble_stage(spark, model_path)
+    nodes = spark.read.parquet(f"{stage}/data").select(
         "treeID",
         F.col("nodeData.id").alias("id"),
         F.col("nodeData.prediction").alias("prediction"),
@@ -61,13 +63,8 @@ def read_tree_ensemble(spark: SparkSession, model_path: str) -> dict:
         F.col("nodeData.split.featureIndex").alias("feature"),
         F.col("nodeData.split.leftCategoriesOrThreshold").alias("threshold"),
     ).collect()
-    weights = {}
-    meta = os.path.join(stage, "treesMetadata")
-    if os.path.exists(meta):
-        # Saved as (tree id, tree metadata, tree weight) tuples.
-        meta_df = spark.read.parquet(meta)
-        tid_col, weight_col = meta_df.columns[0], meta_df.columns[-1]
-        weights = {r[0]: r[1] for r in meta_df.select(tid_col, weight_col).collect()}
+    # Saved as (tree id, tree metadata, tree weight) tuples.
+    weights = {r[0]: r[-1] for r in spark.read.parquet(f"{stage}/treesMetadata").collect()}
     by_tree: dict[int, list] = {}
     for r in nodes:
         by_tree.setdefault(r["treeID"], []).append(r)
@@ -103,60 +100,49 @@ def read_tree_ensemble(spark: SparkSession, model_path: str) -> dict:
     return {"kind": kind, "trees": trees, "scale": scale, "units": units}
 
 
-def _tree_game(tree: dict, x: np.ndarray):
-    """(features used, v) with v[mask, row] = value of the feature subset ``mask``."""
-    used = sorted({int(f) for f in tree["feature"] if f >= 0})
-    k = len(used)
-    local = {f: j for j, f in enumerate(used)}
-    masks = np.arange(1 << k)
-    member = {f: ((masks >> local[f]) & 1).astype(bool)[:, None] for f in used}
-    feature, threshold, left, right = tree["feature"], tree["threshold"], tree["left"], tree["right"]
-    value, cover = tree["value"], tree["cover"]
-
-    def expect(node: int):
-        if left[node] < 0:
-            return value[node]
-        lv, rv = expect(int(left[node])), expect(int(right[node]))
-        f = int(feature[node])
-        go_left = (x[:, f] <= threshold[node])[None, :]
-        chosen = np.where(go_left, lv, rv)
-        c = cover[node]
-        averaged = (cover[left[node]] * lv + cover[right[node]] * rv) / c if c > 0 else (lv + rv) / 2.0
-        return np.where(member[f], chosen, averaged)
-
-    v = np.broadcast_to(expect(0), (1 << k, x.shape[0]))
-    return used, v
-
-
-def _shapley_from_game(used: list[int], v: np.ndarray, n_features: int) -> np.ndarray:
-    """phi[row, feature] of a game given on all subsets of ``used``."""
-    k = len(used)
-    phi = np.zeros((v.shape[1], n_features))
-    if k == 0:
-        return phi
-    masks = np.arange(1 << k)
-    sizes = np.array([bin(m).count("1") for m in masks])
-    weight = np.array([math.factorial(s) * math.factorial(k - s - 1) / math.factorial(k) if s < k else 0.0 for s in range(k + 1)])
-    for j, f in enumerate(used):
-        bit = 1 << j
-        without = masks[(masks & bit) == 0]
-        gains = v[without | bit] - v[without]
-        phi[:, f] = (weight[sizes[without]][:, None] * gains).sum(axis=0)
-    return phi
+def leaf_paths(tree: dict) -> list[tuple]:
+    """(value, features, low, high, share) of every leaf.
+
+    A row goes the leaf's way at all splits on a feature if low < x <= high; ``share`` of the
+    training cover did. The last four are arrays over the distinct features on the path.
+    """
+    found, open_nodes = [], [(0, {})]
+    while open_nodes:
+        node, path = open_nodes.pop()
+        left, right = int(tree["left"][node]), int(tree["right"][node])
+        if left < 0:
+            low, high, share = np.array(list(path.values())).reshape(-1, 3).T
+            found.append((tree["value"][node], np.array(list(path), dtype=int), low, high, share))
+            continue
+        feature, threshold, cover = int(tree["feature"][node]), tree["threshold"][node], tree["cover"]
+        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
+        part = cover[left] / cover[node] if cover[node] > 0 else 0.5
+        open_nodes.append((left, {**path, feature: (low, min(high, threshold), share * part)}))
+        open_nodes.append((right, {**path, feature: (max(low, threshold), high, share * (1 - part))}))
+    return found
+
+
+def leaf_attributions(x: np.ndarray, low: np.ndarray, high: np.ndarray, share: np.ndarray) -> np.ndarray:
+    """Shapley values [feature, row] of a leaf of value 1, for rows of the path's features."""
+    follows = ((x > low) & (x <= high)).T.astype(float)
+    points, weights = np.polynomial.legendre.leggauss(len(low) // 2 + 1)
+    t = ((points + 1) / 2)[None, :, None]
+    factors = share[:, None, None] * (1 - t) + follows[:, None, :] * t
+    one = np.ones_like(factors[:1])
+    before = np.cumprod(np.concatenate([one, factors[:-1]]), axis=0)
+    after = np.cumprod(np.concatenate([one, factors[:0:-1]]), axis=0)[::-1]
+    return (follows - share[:, None]) * np.einsum("q,fqr->fr", weights / 2, before * after)
 
 
 def explain_rows(ensemble: dict, x: np.ndarray) -> tuple[np.ndarray, float]:
     """(phi[row, feature], base value) for the ensemble's output on rows ``x``."""
-    n, m = x.shape
-    phi = np.zeros((n, m))
-    base = 0.0
+    phi, base = np.zeros(x.shape), 0.0
     for tree in ensemble["trees"]:
-        for start in range(0, n, ROW_CHUNK):
-            chunk = x[start : start + ROW_CHUNK]
-            used, v = _tree_game(tree, chunk)
-            phi[start : start + ROW_CHUNK] += _shapley_from_game(used, v, m)
-        _, v0 = _tree_game(tree, x[:1])
-        base += float(v0[0, 0])
+        for value, features, low, high, share in leaf_paths(tree):
+            base += float(value * share.prod())
+            for start in range(0, len(x) if len(features) else 0, ROW_CHUNK):
+                rows = slice(start, start + ROW_CHUNK)
+                phi[rows, features] += value * leaf_attributions(x[rows][:, features], low, high, share).T
     return phi * ensemble["scale"], base * ensemble["scale"]
 
 

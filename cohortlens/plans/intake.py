@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from cohortlens.operators import profile
 from cohortlens.operators import sampling as S
 from cohortlens.operators.prepare import rule_label as rule_label_op
-from cohortlens.plans.views import INTAKE_KEY, INTAKE_LABEL, intake_view, load_intake
+from cohortlens.operators.wildcard_join import agreeing_pairs
+from cohortlens.plans.views import INTAKE_FEATURES, INTAKE_KEY, INTAKE_LABEL, intake_view, load_intake
 from cohortlens.sources.tables import INTAKE_SCHEMA
 
 SEED = 42
@@ -151,3 +152,19 @@ def profile_intake_dataset(spark: SparkSession, data_dir: str, out_dir: str) ->
     D.write_csv(t1, f"{out_dir}/table_one")
     D.write_csv(stats.group_tests(view), f"{out_dir}/group_tests")
     return D.read_profile(spark, f"{out_dir}/profile")
+
+
+def reentered_forms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every two forms that look like one form entered twice, and whether they leak from training into test rows.
+
+    Such forms agree in subject, diagnosis and every feature that both have filled. The earlier form comes first.
+    """
+    forms = split_intake(load_intake(spark, data_dir))
+    pairs = agreeing_pairs(forms, ["subject_id", INTAKE_LABEL], INTAKE_FEATURES, ["recorded_at", INTAKE_KEY], ["split"])
+    return pairs.select(
+        F.col(f"first.{INTAKE_KEY}").alias("first_record_id"),
+        F.col(f"second.{INTAKE_KEY}").alias("second_record_id"),
+        F.col("first.split").alias("first_split"),
+        F.col("second.split").alias("second_split"),
+        (F.col("first.split") != F.col("second.split")).alias("leaks"),
+    )

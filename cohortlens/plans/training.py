@@ -326,7 +326,7 @@ def explain_test_rows(
 ) -> DataFrame | None:
     """Attributions of every test row with the explainer that
     fits the family: linear for logistic, exact tree values for forests and
-    boosting, all-coalition kernel values for the SVM. Columns: family, record
+    boosting, kernel values for the SVM. Columns: family, record
     key, feature, attribution."""
     from cohortlens.operators import explain as X
     from cohortlens.operators.sampling import sample_rows
@@ -342,7 +342,7 @@ def explain_test_rows(
         from cohortlens.operators.trees import read_tree_ensemble, tree_shap
 
         ensemble = read_tree_ensemble(spark, os.path.join(out, "model"))
-        shap = tree_shap(rows, INTAKE_FEATURES, [INTAKE_KEY], ensemble)
+        shap = tree_shap(rows.repartition(spark.sparkContext.defaultParallelism, INTAKE_KEY), INTAKE_FEATURES, [INTAKE_KEY], ensemble)
         return shap.select(F.lit(family).alias("family"), INTAKE_KEY, "feature", F.col("shap").alias("attribution"))
     svm = getattr(model, "svm_parameters", None)
     if family == "svm" and svm is not None:
@@ -423,6 +423,7 @@ def tree_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800) -
     out = output_dir(spark, "tree_attributions")
     prep = prepare(spark, data_dir)
     rows = sample_rows(prep.test, INTAKE_KEY, max_rows, SEED)
+    rows = rows.repartition(spark.sparkContext.defaultParallelism, INTAKE_KEY)
     parts = []
     for family, params in (("rf", {"n_estimators": 100, "max_depth": 10}), ("xgb", {"n_estimators": 100, "max_depth": 3, "learning_rate": 0.1})):
         path = os.path.join(out, "models", family)
@@ -439,7 +440,7 @@ def tree_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800) -
 def kernel_attributions(spark: SparkSession, data_dir: str, max_rows: int = 800, background_rows: int = 200) -> DataFrame:
     """Shapley values of the kernel SVM's probability (C = 1, gamma = 'scale') on up
     to ``max_rows`` sampled test records against ``background_rows`` sampled
-    training records, every coalition of the ten features enumerated."""
+    training records."""
     import numpy as np
 
     from cohortlens.operators.kernel_shap import kernel_shap
