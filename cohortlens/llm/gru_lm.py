@@ -247,8 +247,8 @@ def document_scores(docs: DataFrame) -> DataFrame:
     Scores are log10 probabilities of whole texts, learnt from the rows where ``learn``
     holds. ``base_score`` uses word counts alone with half a count added, ``score`` the
     recurrent model. Null and empty texts consist of their end. Words are told apart by
-    58-bit hashes within their class. Rows that repeat an id count once each for
-    learning and must have the same text.
+    58-bit hashes within their class. Every row is learnt from and scored on its own,
+    also rows that repeat an id.
     """
     read = saved(read_texts(docs.select(F.col("id").cast("long"), "text", "learn")), "text-classes")
     counts = saved(read.where("classes is null").groupBy("key").agg(F.sum("n").alias("n")), "word-counts")
@@ -283,15 +283,17 @@ def document_scores(docs: DataFrame) -> DataFrame:
             within = np.bincount(doc, per_class[classes], rows)
             n_rare = np.bincount(doc[~known], minlength=rows)
             rare = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_rare)), pa.int32()), pa.array(keys[~known]))
-            columns = [batch.column(0), *map(pa.array, (size, size - n_rare, common, flow - within)), rare]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "n_tokens", "n_frequent", "common", "flow", "rare"])
-
-    fields = "id long, n_tokens long, n_frequent long, common double, flow double, rare array<long>"
-    scored = saved(docs.select(F.col("id").cast("long"), "text").mapInArrow(score, fields), "frequent-word-scores")
-    rare = scored.select("id", F.explode("rare").alias("key")).join(counts, "key", "left")
-    sums = rare.groupBy("id").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"), F.count("n").alias("n_rare"))
+            columns = [batch.column(0), batch.column(2), *map(pa.array, (size, size - n_rare, common, flow - within)), rare]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "n_tokens", "n_frequent", "common", "flow", "rare"])
+
+    fields = "id long, row long, n_tokens long, n_frequent long, common double, flow double, rare array<long>"
+    # row numbers are fixed once they are written
+    numbered = docs.select(F.col("id").cast("long"), "text", F.monotonically_increasing_id().alias("row"))
+    scored = saved(numbered.mapInArrow(score, fields), "frequent-word-scores")
+    rare = scored.select("row", F.explode("rare").alias("key")).join(counts, "key", "left")
+    sums = rare.groupBy("row").agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_log"), F.count("n").alias("n_rare"))
     words = F.col("common") + F.coalesce("rare_log", F.lit(0.0))
-    return scored.drop("rare").join(sums, "id", "left").select(
+    return scored.drop("rare").join(sums, "row", "left").select(
         "id", "n_tokens", (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         (words - F.col("n_tokens") * per_token).alias("base_score"), (words + F.col("flow")).alias("score"),
     )

@@ -102,45 +102,48 @@ def kept_lines(text: str | None, bitmap: bytes | None) -> str:
 
 
 def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 20, least_docs: int = 3) -> DataFrame:
-    """id, keep (compressed bitmap, a bit per line), n_dropped of documents that lose lines.
+    """id, version, keep (compressed bitmap, a bit per line), n_dropped of documents that lose lines.
 
     A line counts without blanks at its ends and with A-Z lower-cased. When at least
     ``least_docs`` documents hold it, all its occurrences go but those in the largest
-    id. Rows that repeat an id count as one document.
+    id. Rows that repeat an id count as one document, and all keep their lines if theirs is the
+    largest id; ``version``, the text's xxhash64, tells their different texts apart.
     """
     shared = saved(shared_lines(docs, id_col, text_col, least_chars, least_docs), "shared-lines")
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, lines, hashes = [], [], [], []
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            ids, versions, sizes, lines, hashes = [], [], [], [], []
+            for i, version, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if found := line_keys(text, least_chars):
                     n = text.count("\n") + 1
                     ids += [i] * len(found)
+                    versions += [version] * len(found)
                     sizes += [n] * len(found)
                     lines += [at for at, _ in found]
                     hashes += [h for _, h in found]
             a, b = _halves(hashes)
-            numbers = [pa.array(a), pa.array(b), *(pa.array(x, pa.int64()) for x in (ids, sizes, lines))]
-            yield pa.RecordBatch.from_arrays(numbers, ["a", "b", "id", "n_lines", "line"])
+            numbers = [pa.array(a), pa.array(b), *(pa.array(x, pa.int64()) for x in (ids, versions, sizes, lines))]
+            yield pa.RecordBatch.from_arrays(numbers, ["a", "b", "id", "version", "n_lines", "line"])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = rows.mapInArrow(places, "a long, b long, id long, n_lines long, line long")
-    dropped = found.join(shared, ["a", "b"]).where("id != keeper").groupBy("id", "n_lines").agg(F.collect_set("line").alias("lines"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    found = rows.mapInArrow(places, "a long, b long, id long, version long, n_lines long, line long")
+    dropped = found.join(shared, ["a", "b"]).where("id != keeper").groupBy("id", "version", "n_lines").agg(F.collect_set("line").alias("lines"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, lines = (c.to_pylist() for c in batch.columns)
+            sizes, lines = batch.column(2).to_pylist(), batch.column(3).to_pylist()
             maps = pa.array([_bitmap(n, x) for n, x in zip(sizes, lines)], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), maps, pa.array([len(x) for x in lines], pa.int64())], ["id", "keep", "n_dropped"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], maps, pa.array([len(x) for x in lines], pa.int64())], ["id", "version", "keep", "n_dropped"])
 
-    return dropped.mapInArrow(pack, "id long, keep binary, n_dropped long")
+    return dropped.mapInArrow(pack, "id long, version long, keep binary, n_dropped long")
 
 
 def drop_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's lines, how many go because other documents hold them, and a digest of the rest."""
     docs = table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    joined = docs.join(keep_bitmaps(docs, "id"), "id", "left").select("id", "text", "keep", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"))
+    versions = docs.withColumn("version", F.xxhash64("text"))
+    joined = versions.join(keep_bitmaps(docs, "id"), ["id", "version"], "left").select("id", "text", "keep", F.coalesce("n_dropped", F.lit(0)).alias("n_dropped"))
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
