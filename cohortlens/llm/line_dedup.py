@@ -1,11 +1,11 @@
 """Removal of lines that many documents share, by range-partitioned hashes.
 
-Only hashes travel: each document contributes one row per different long line. The
-rows are range-partitioned by hash and document, so even a line that most documents
+Lines are hashed once, and the hashes written down with their places. These rows are
+range-partitioned by hash and document, so even a line that most documents
 hold is spread over several tasks, and sorted within them; each task streams its
 rows once and reports, for each line, how many documents hold it and the last of
 them. Documents then get a compressed bitmap of the lines they keep instead of new
-text, and apply it where the text already lies.
+text, and the bitmaps are joined to the texts.
 """
 
 from __future__ import annotations
@@ -40,18 +40,30 @@ def _halves(hashes: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return both[:, 0], both[:, 1]
 
 
-def shared_lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int, least_docs: int) -> DataFrame:
-    """Lines held by at least ``least_docs`` ids: hash halves a and b, keeper (largest id)."""
+def line_places(docs: DataFrame, id_col: str, text_col: str, least_chars: int) -> DataFrame:
+    """Every line long enough to count: hash halves a and b, id, version (hash of the text), n_lines, line (from 0)."""
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, hashes = [], []
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                own = {h for _, h in line_keys(text, least_chars)}
-                ids += [i] * len(own)
-                hashes += own
+            ids, versions, sizes, lines, hashes = [], [], [], [], []
+            for i, version, text in zip(*(c.to_pylist() for c in batch.columns)):
+                if found := line_keys(text, least_chars):
+                    n = text.count("\n") + 1
+                    ids += [i] * len(found)
+                    versions += [version] * len(found)
+                    sizes += [n] * len(found)
+                    lines += [at for at, _ in found]
+                    hashes += [h for _, h in found]
             a, b = _halves(hashes)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(ids, pa.int64())], ["a", "b", "id"])
+            numbers = [pa.array(a), pa.array(b), *(pa.array(x, pa.int64()) for x in (ids, versions, sizes, lines))]
+            yield pa.RecordBatch.from_arrays(numbers, ["a", "b", "id", "version", "n_lines", "line"])
+
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(places, "a long, b long, id long, version long, n_lines long, line long")
+
+
+def shared_lines(places: DataFrame, least_docs: int) -> DataFrame:
+    """Lines held by at least ``least_docs`` ids: hash halves a and b, keeper (largest id)."""
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per line of sorted rows: its documents and the last of them."""
@@ -76,8 +88,7 @@ def shared_lines(docs: DataFrame, id_col: str, text_col: str, least_chars: int,
         if last:
             yield _run_batch([[x] for x in last])
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    lines = rows.mapInArrow(keys, "a long, b long, id long").repartitionByRange("a", "b", "id").sortWithinPartitions("a", "b", "id")
+    lines = places.select("a", "b", "id").repartitionByRange("a", "b", "id").sortWithinPartitions("a", "b", "id")
     found = lines.mapInArrow(runs, "a long, b long, docs long, keeper long")
     return found.groupBy("a", "b").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper")).where(F.col("docs") >= least_docs).drop("docs")
 
@@ -109,25 +120,8 @@ def keep_bitmaps(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     id. Rows that repeat an id count as one document, and all keep their lines if theirs is the
     largest id; ``version``, the text's xxhash64, tells their different texts apart.
     """
-    shared = saved(shared_lines(docs, id_col, text_col, least_chars, least_docs), "shared-lines")
-
-    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, versions, sizes, lines, hashes = [], [], [], [], []
-            for i, version, text in zip(*(c.to_pylist() for c in batch.columns)):
-                if found := line_keys(text, least_chars):
-                    n = text.count("\n") + 1
-                    ids += [i] * len(found)
-                    versions += [version] * len(found)
-                    sizes += [n] * len(found)
-                    lines += [at for at, _ in found]
-                    hashes += [h for _, h in found]
-            a, b = _halves(hashes)
-            numbers = [pa.array(a), pa.array(b), *(pa.array(x, pa.int64()) for x in (ids, versions, sizes, lines))]
-            yield pa.RecordBatch.from_arrays(numbers, ["a", "b", "id", "version", "n_lines", "line"])
-
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    found = rows.mapInArrow(places, "a long, b long, id long, version long, n_lines long, line long")
+    found = saved(line_places(docs, id_col, text_col, least_chars), "line-places")
+    shared = saved(shared_lines(found, least_docs), "shared-lines")
     dropped = found.join(shared, ["a", "b"]).where("id != keeper").groupBy("id", "version", "n_lines").agg(F.collect_set("line").alias("lines"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
