@@ -1,7 +1,7 @@
 """Incremental class balance and model scorecard with Structured Streaming.
 
-Both read a table folder as a file stream: every file that lands in the folder
-is a new batch of rows, in arrival order. The running state (class counts,
+Both read a table folder as a file stream: the files that have landed are taken in
+arrival order, in batches of up to a gigabyte. The running state (class counts,
 per-model sums, keys already seen) lives in the stream's checkpoint under the
 shared folder, so a stopped job restarts where it left off without counting a
 row twice. Each micro-batch overwrites the sink with the complete current
@@ -24,10 +24,12 @@ from cohortlens.sources.storage import is_folder, stable_dir
 from cohortlens.sources.tables import PANEL_SCHEMA, PREDICTION_SCHEMA, table_path
 
 
-def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType, bytes_per_batch: int = 1 << 30) -> DataFrame:
     """A table as a stream of its Parquet files: those in the folder ``<name>.parquet``, or,
-    without such a folder, those beside each other in ``data_dir`` whose names begin with ``name``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    without such a folder, those beside each other in ``data_dir`` whose names begin with ``name``.
+
+    Every batch visits the whole state and reports on it to the driver, so small files share a batch."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     folder = table_path(data_dir, name)
     if is_folder(spark, folder):
         return reader.parquet(folder)

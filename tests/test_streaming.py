@@ -55,3 +55,14 @@ def test_scorecard_stream_equals_batch(spark, sf_small):
     assert_frames_match(got, spark_frame(card), rel=1e-9, abs_=1e-12)
     shutil.rmtree(feed)
     shutil.rmtree(state)
+
+
+def _batches(state: str) -> list[str]:
+    return [f for f in os.listdir(os.path.join(state, "checkpoint", "commits")) if f.isdigit()]
+
+
+def test_small_prediction_files_share_a_batch(spark, sf_tiny):
+    feed, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    _chunked_copy(sf_tiny, "predictions", feed, 6)
+    assert SJ.stream_model_scorecard(spark, feed, state).count() > 0
+    assert _batches(state) == ["0"]
