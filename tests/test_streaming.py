@@ -66,3 +66,11 @@ def test_small_prediction_files_share_a_batch(spark, sf_tiny):
     _chunked_copy(sf_tiny, "predictions", feed, 6)
     assert SJ.stream_model_scorecard(spark, feed, state).count() > 0
     assert _batches(state) == ["0"]
+
+
+def test_small_panel_files_share_a_batch(spark, sf_tiny):
+    feed, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    _chunked_copy(sf_tiny, "panels", feed, 6)
+    found = SJ.stream_class_balance(spark, feed, state)
+    assert found.agg({"n": "sum"}).first()[0] == pq.read_metadata(os.path.join(sf_tiny, "panels.parquet")).num_rows
+    assert _batches(state) == ["0"]
