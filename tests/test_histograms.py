@@ -54,3 +54,10 @@ def test_histograms_by_class_match_numpy(spark, sf_small):
             mine = got[(got.feature == c) & (got.diagnosed_pa == k)].sort_values("bin")
             assert mine["n"].tolist() == counts.tolist(), (c, k)
             assert np.allclose(mine["lo"].to_numpy(), edges[:-1], rtol=0, atol=1e-9), (c, k)
+
+
+def test_binning_steps_are_not_repeated(spark, capsys):
+    view = Labelled(spark.createDataFrame([(0, 1.0), (1, 2.0)], "y int, x double"), "y", ["x"])
+    profile.feature_histograms(view).explain()
+    # (last - first) is part of the first step and of each edge
+    assert capsys.readouterr().out.count("(_last#") < 12

@@ -31,3 +31,10 @@ def test_auc_of_billions_of_rows(spark):
 def test_only_decimal_text_is_a_number(spark):
     df = spark.createDataFrame([("\t0.5\n",), ("1d",), ("1e-3",)], "t string")
     assert [r[0] for r in df.select(parse_decimal(F.col("t"))).collect()] == [0.5, None, 0.001]
+
+
+def test_quantiles_whose_bracket_misses(spark):
+    df = spark.range(20_000).selectExpr("id % 2 AS k", "CAST(id * 7919 % 20011 AS DOUBLE) AS value")
+    rows = df.toPandas()
+    for r in exact_quantiles(df, ["k"], "value", [0.1, 0.5], accuracy=3).collect():
+        assert [r["q0"], r["q1"]] == list(np.quantile(rows.value[rows.k == r["k"]], [0.1, 0.5]))
