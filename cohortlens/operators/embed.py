@@ -61,10 +61,11 @@ def principal_components(cov: np.ndarray, k: int = 2) -> tuple[np.ndarray, np.nd
 def pca(points: DataFrame, features: list[str], keep: list[str], k: int = 2, min_rows: int = 5):
     """(projection, explained variance ratios). The projection has ``keep`` columns
     and pc1..pck; it is empty, and the ratios None, below ``min_rows`` points."""
-    z = standardized_points(points, features).persist()
+    points = points.persist()  # read by every pass below, and by the caller
+    z = standardized_points(points, features)
     cov, n = covariance(z, features)
     if n < min_rows:
-        z.unpersist()
+        points.unpersist()
         empty = points.sparkSession.createDataFrame([], points.select(*keep).schema.add("pc1", "double").add("pc2", "double"))
         return empty, None
     top, values = principal_components(cov, k)

@@ -189,7 +189,7 @@ def _pca(spark: SparkSession, data_dir: str):
     from cohortlens.operators.embed import pca
     from cohortlens.plans.views import panel_points
 
-    points = panel_points(load_panels(spark, data_dir))
+    points = panel_points(load_panels(spark, data_dir).select(*PANEL_KEY, PANEL_LABEL, *PANEL_NUMERIC))
     return pca(points, PANEL_NUMERIC, [*PANEL_KEY, PANEL_LABEL], k=2)
 
 

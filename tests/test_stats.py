@@ -5,6 +5,7 @@ import math
 import numpy as np
 
 from cohortlens.operators import stats
+from cohortlens.operators.profile import class_moments
 from cohortlens.operators.roles import Labelled
 
 
@@ -40,3 +41,12 @@ def test_no_testable_feature_gives_empty_result(spark):
     # One class only: nothing can be tested, and the result is empty rather than an error.
     df = spark.createDataFrame([(0, 1.0, "a"), (0, 2.0, "b")], "y int, x double, c string")
     assert stats.group_tests(Labelled(df, "y", ["x"], ["c"])).count() == 0
+
+
+def test_moments_take_one_aggregate_whatever_the_features(spark, capsys):
+    df = spark.createDataFrame([(0, 1.0, 2.0, None), (1, 3.0, 2.0, 5.0), (None, 5.0, 0.0, None)], "y int, a double, b double, c double")
+    found = class_moments(df, "y", ["a", "b", "c"])
+    every = {r.feature: (r.rows, r.n, r.mean, r["var"], r.zeros) for r in found.where("grp = 'all'").collect()}
+    assert every == {"a": (3, 3, 3.0, 4.0, 0), "b": (3, 3, 4 / 3, every["b"][3], 1), "c": (3, 1, 5.0, None, 0)}
+    found.explain()
+    assert capsys.readouterr().out.count("partial_var_samp") == 1
