@@ -7,21 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.numeric import DECIMAL_PATTERN, trimmed
+from cohortlens.functions.numeric import DECIMAL_PATTERN
 from cohortlens.operators import profile, stats
 from cohortlens.operators.roles import Labelled, require_label
 from cohortlens.sources import documents as D
 from cohortlens.sources.csv_text import read_csv_text
 from cohortlens.sources.tables import MISSING_TOKENS
 
-INFINITY_PATTERN = r"(?i)^[+-]?inf(inity)?$"
+SPACE = r"[ \t\n\x0B\f\r]*"
+NUMBER_PATTERN = f"^{SPACE}{DECIMAL_PATTERN.strip('^$')}{SPACE}$"
+INFINITY_PATTERN = f"(?i)^{SPACE}[+-]?inf(inity)?{SPACE}$"
 
 
 def number(text: Column) -> Column:
     """Text read as a decimal number or infinity, white space around it ignored; else null."""
-    inner = trimmed(text)
-    sign = F.when(F.startswith(inner, F.lit("-")), float("-inf")).otherwise(float("inf"))
-    return F.when(inner.rlike(DECIMAL_PATTERN), inner.try_cast("double")).when(inner.rlike(INFINITY_PATTERN), sign)
+    sign = F.when(F.contains(text, F.lit("-")), float("-inf")).otherwise(float("inf"))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")).when(text.rlike(INFINITY_PATTERN), sign)
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class TextTable:
     def view(self) -> Labelled:
         """The same table with numbers, flags and the label (0 or 1) as such."""
         typed = {
-            "numeric": number,
+            "numeric": lambda c: c.try_cast("double"),
             "binary": lambda c: F.lower(c) == "true",
             "categorical": lambda c: c,
             "label": lambda c: F.when(c.isNull() | number(c).isin(0.0, 1.0), number(c)).otherwise(F.raise_error(F.lit(f"label {self.label} must be 0, 1 or missing"))).cast("int"),
@@ -47,25 +48,31 @@ class TextTable:
 
 
 def read_labelled_csv(spark: SparkSession, path: str, label: str, missing: list[str] = MISSING_TOKENS) -> TextTable:
-    """A CSV file with the role of each column, found in one pass over all of them.
+    """A CSV file with the role of each column. A missing label column is an error."""
+    return text_table(read_csv_text(spark, path, missing), label)
+
+
+def text_table(df: DataFrame, label: str) -> TextTable:
+    """Text columns with the role of each, found in one pass over all of them.
 
     A column is numeric if everything in it reads as a number (so also if it is empty), binary
-    if everything is true or false, else categorical. A missing label column is an error.
+    if everything is true or false, else categorical.
     """
-    df = read_csv_text(spark, path, missing)
     require_label(df, label)
-    checks = [F.count(F.lit(1)).alias("n")]
-    for i, name in enumerate(df.columns):
-        c = F.col(f"`{name}`")
-        checks += [F.count(c).alias(f"given{i}"), F.count(number(c)).alias(f"numbers{i}"), F.count_if(F.lower(c).isin("true", "false")).alias(f"flags{i}"), F.count_if(number(c) == 0).alias(f"zeros{i}")]
-    found = df.agg(*checks).first()
+    # cell by cell, so that the work for one column doesn't depend on how many there are
+    cells = df.select(F.posexplode(F.array(*[F.col(f"`{c}`") for c in df.columns])).alias("at", "text")).select("at", "text", number(F.col("text")).alias("value"))
+    counts = cells.groupBy("at").agg(
+        F.count(F.lit(1)).alias("n"), F.count("text").alias("given"), F.count("value").alias("numbers"),
+        F.count_if(F.lower("text").isin("true", "false")).alias("flags"), F.count_if(F.col("value") == 0).alias("zeros"),
+    )
+    found = {at: rest for at, *rest in counts.collect()}
     rows, roles = [], {}
     for i, name in enumerate(df.columns):
-        given, numbers, flags, zeros = (found[f"{k}{i}"] for k in ("given", "numbers", "flags", "zeros"))
+        n, given, numbers, flags, zeros = found.get(i, [0] * 5)
         role = "label" if name == label else "numeric" if numbers == given else "binary" if flags == given else "categorical"
         roles[name] = role
-        rows.append((name, i + 1, role, found["n"], found["n"] - given, zeros if role == "numeric" else None))
-    columns = spark.createDataFrame(rows, "column_name string, position int, role string, n bigint, missing bigint, zeros bigint")
+        rows.append((name, i + 1, role, n, n - given, zeros if role == "numeric" else None))
+    columns = df.sparkSession.createDataFrame(rows, "column_name string, position int, role string, n bigint, missing bigint, zeros bigint")
     return TextTable(df, label, columns, roles)
 
 
@@ -74,8 +81,10 @@ def profile_csv(spark: SparkSession, path: str, label: str, out_dir: str) -> Dat
 
     The profile record (JSON), table one and the group tests (CSV) are written under ``out_dir``.
     """
-    table = read_labelled_csv(spark, path, label)
-    # typed once, as the profile reads it several times
+    text = read_csv_text(spark, path, MISSING_TOKENS)
+    require_label(text, label)
+    # the file is split into fields once, and typed once, as the profile reads it several times
+    table = text_table(spark.read.parquet(D.write_parquet(text, f"{out_dir}/text")), label)
     view = table.view()
     view = Labelled(spark.read.parquet(D.write_parquet(view.df, f"{out_dir}/typed")), view.label, view.numeric, view.other)
     binary, categorical = ([c for c in view.other if table.roles[c] == role] for role in ("binary", "categorical"))

@@ -4,9 +4,11 @@ import csv
 import io
 import random
 
+import pyarrow as pa
 import pytest
 
 from cohortlens.plans.any_table import profile_csv, read_labelled_csv
+from cohortlens.sources import csv_text
 from cohortlens.sources.csv_text import read_csv_text
 from cohortlens.sources.documents import read_profile
 
@@ -65,3 +67,23 @@ def test_missing_labels_and_long_records_are_errors(spark, tmp_path):
     (tmp_path / "u.csv").write_text("a,y\n1,0,3\n")
     with pytest.raises(Exception, match="more than 2 fields"):
         read_csv_text(spark, str(tmp_path / "u.csv"), [""]).collect()
+
+
+@pytest.mark.parametrize("odd", ["", "short\n", '"a\rb",1,2\n'])
+def test_records_are_split_many_at_a_time(odd):
+    """Made-up records, also beside one that has fewer fields or a carriage return."""
+    text = odd + "".join(f'{i},"a ""{i}""\n\nb",\n\n' for i in range(3000))
+    lines = text.split("\n")[:-1]
+    batch = pa.RecordBatch.from_arrays([pa.array(["f"] * len(lines)), pa.array([0] * len(lines), pa.int64()), pa.array([False] * len(lines)), pa.array(lines)], ["file", "block", "quoted", "value"])
+    (found,) = csv_text._split(iter([batch]), whole=True)
+    assert found["fields"].to_pylist() == [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+
+
+def test_a_profile_splits_its_file_once(spark, tmp_path, monkeypatch):
+    """Counts and types are taken from the text columns that were written first."""
+    (tmp_path / "t.csv").write_text("a,b,y\n1,5,0\n2,6,1\nx,7,1\n")
+    calls, read = [], csv_text.csv_records
+    monkeypatch.setattr(csv_text, "csv_records", lambda *a: calls.append(a) or read(*a))
+    profile_csv(spark, str(tmp_path / "t.csv"), "y", str(tmp_path / "out"))
+    assert len(calls) == 1
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "out/text")).collect())) == [("1", "5", "0"), ("2", "6", "1"), ("x", "7", "1")]
