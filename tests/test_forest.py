@@ -1,9 +1,11 @@
-"""Forests: splits against a plain search, and the same trees however rows are spread."""
+"""Forests: splits against a plain search, and the same trees however rows are spread; boosting without copies."""
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from cohortlens.operators import models as MD
 from cohortlens.operators.forest import BINS, best_splits, grow
+from cohortlens.plans import training as TR
 
 
 def gini(side, weights):
@@ -38,3 +40,16 @@ def test_forest_does_not_depend_on_partitions(spark):
     one, five = (grow(rows.repartition(n), features, [1.0, 1.0], 5, 4, 7) for n in (1, 5))
     assert one == five and all(len(tree["child"]) > 7 for tree in one)
     assert max(abs(sum(tree["cover"][0]) - 3000) for tree in one) < 300
+
+
+def test_boosting_takes_weights_for_copies(spark):
+    once = labelled_rows(spark, 400).withColumnRenamed("id", "record_id")
+    copies = once.withColumn("copy_no", F.explode(F.sequence(F.lit(0), F.col("label").cast("int") * 3)))
+    merged = TR.without_copies(copies)
+    assert merged.count() == 400 and merged.agg(F.sum("weight")).first()[0] == copies.count()
+    params = {"n_estimators": 5, "max_depth": 3, "learning_rate": 0.1}
+    a, b = (
+        {r.record_id: r.prob for r in MD.predict_proba(MD.fit_model("xgb", rows, ["f0", "f1", "f2"], params), once).collect()}
+        for rows in (copies, merged)
+    )
+    assert all(np.isclose(a[k], b[k]) for k in a)
