@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cohortlens.operators.calibration import probability_histogram
 from cohortlens.operators.metrics import roc_auc_from_counts
 from cohortlens.operators.prepare import parse_decimal
-from cohortlens.operators.quantiles import exact_quantiles
+from cohortlens.operators.quantiles import column_quantiles, exact_quantiles
 
 
 def test_quantiles_of_a_column_that_is_mostly_one_value(spark):
@@ -38,3 +38,15 @@ def test_quantiles_whose_bracket_misses(spark):
     rows = df.toPandas()
     for r in exact_quantiles(df, ["k"], "value", [0.1, 0.5], accuracy=3).collect():
         assert [r["q0"], r["q1"]] == list(np.quantile(rows.value[rows.k == r["k"]], [0.1, 0.5]))
+
+
+def test_quantiles_of_columns_by_class(spark):
+    # values that differ in their last bits only, with an infinity, NaN and nulls
+    close = [1.0 + i * 2.0**-52 for i in range(3000)]
+    rows = [(i % 2, x, None if i % 3 else -float(i % 7)) for i, x in enumerate(close)] + [(None, float("-inf"), float("nan"))]
+    found = column_quantiles(spark.createDataFrame(rows, "y int, x double, z double").repartition(5), ["x", "z"], [0.25, 0.5], "y")
+    assert len(found) == 6 and found["x", None][:2] == (3001, float("-inf")) and np.isnan(found["z", None][2])
+    for k in (0, 1):
+        for column, at in (("x", 1), ("z", 2)):
+            own = [r[at] for r in rows if r[0] == k and r[at] is not None]
+            assert found[column, k] == (len(own), min(own), max(own), *np.quantile(own, [0.25, 0.5]))
