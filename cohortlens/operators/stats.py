@@ -42,10 +42,11 @@ def welch_from_moments(m: DataFrame, keys: list[str]) -> DataFrame:
     return staged.select(*keys, "n0", "n1", "t", "dof", p.alias("p"), log10_p.alias("log10_p"))
 
 
-def welch_tests(view: Labelled) -> DataFrame:
+def welch_tests(view: Labelled, moments: DataFrame | None = None) -> DataFrame:
     """Welch two-sample t-test of class 0 against class 1 per numeric feature,
-    for features where both classes have at least 2 values."""
-    m = class_moments(view.df, view.label, view.numeric, with_total=False)
+    for features where both classes have at least 2 values. ``moments`` are the view's
+    class_moments, where they have been taken already."""
+    m = class_moments(view.df, view.label, view.numeric, with_total=False) if moments is None else moments
     return (
         welch_from_moments(m, ["ordinal", "feature"])
         .orderBy("ordinal")
@@ -134,10 +135,10 @@ def chi_square_tests(view: Labelled, columns: list[str] | None = None) -> DataFr
     )
 
 
-def group_tests(view: Labelled) -> DataFrame:
+def group_tests(view: Labelled, moments: DataFrame | None = None) -> DataFrame:
     """Welch and chi-square rows together, by ascending log10 p, then feature.
-    No multiple-testing correction; empty when nothing is testable."""
-    welch = welch_tests(view).select(
+    No multiple-testing correction; empty when nothing is testable. ``moments`` as in welch_tests."""
+    welch = welch_tests(view, moments).select(
         "feature",
         F.lit("numeric").alias("type"),
         F.lit("Welch t").alias("test"),

@@ -87,10 +87,10 @@ def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_categorical(view, categorical).drop("ordinal")
 
 
-def panel_table_one(view) -> DataFrame:
+def panel_table_one(view, moments: DataFrame | None = None) -> DataFrame:
     binary, categorical = split_other_roles(view)
     return profile.table_one(
-        profile.describe_numeric(view),
+        profile.describe_numeric(view, moments),
         profile.describe_binary(view, binary),
         profile.describe_categorical(view, categorical),
     )
@@ -217,8 +217,10 @@ def profile_dataset(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     view = _view(spark, data_dir)
     record = profile.profile_summary(view)
     D.write_profile(record, out_dir)
-    D.write_csv(panel_table_one(view), f"{out_dir}/table_one")
-    D.write_csv(stats.group_tests(view), f"{out_dir}/group_tests")
+    moments = profile.class_moments(view.df, view.label, view.numeric).persist()  # a few rows for each feature
+    D.write_csv(panel_table_one(view, moments), f"{out_dir}/table_one")
+    D.write_csv(stats.group_tests(view, moments), f"{out_dir}/group_tests")
+    moments.unpersist()
     D.write_parquet(profile.feature_histograms(view), f"{out_dir}/histograms")
     D.write_parquet(profile.histograms_by_class(view, PANEL_NUMERIC[:6]), f"{out_dir}/histograms_by_class")
     D.write_parquet(profile.correlation_matrix(view), f"{out_dir}/correlation")

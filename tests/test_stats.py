@@ -50,3 +50,12 @@ def test_moments_take_one_aggregate_whatever_the_features(spark, capsys):
     assert every == {"a": (3, 3, 3.0, 4.0, 0), "b": (3, 3, 4 / 3, every["b"][3], 1), "c": (3, 1, 5.0, None, 0)}
     found.explain()
     assert capsys.readouterr().out.count("partial_var_samp") == 1
+
+
+def test_welch_takes_moments_that_are_there(spark):
+    df = spark.range(300).selectExpr("CAST(id % 3 = 0 AS INT) AS y", "CAST(id * 37 % 101 AS DOUBLE) AS x", "SQRT(id) AS z")
+    view = Labelled(df, "y", ["x", "z"])
+    moments = class_moments(df, "y", ["x", "z"])
+    given, own = (stats.welch_tests(view, *m).collect() for m in ([moments], []))
+    assert [r.feature for r in given] == ["x", "z"]
+    assert all(np.allclose(a[1:], b[1:], rtol=1e-9) for a, b in zip(given, own))
